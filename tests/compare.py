@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -36,8 +37,10 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None).isoformat() if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, dict):
         return tuple((k, _norm_value(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
