@@ -19,21 +19,35 @@ CANDIDATE_COLUMNS = ["decision_id", "action_index", "action", "logged_action", "
 
 
 def action_statistics(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, price_col: str | None = None) -> Column:
-    """Per action of the set: ``struct(prob, mean)`` in an array, as a scalar subquery.
+    """Per action of the set: ``struct(prob, mean, prob_text, other_line)`` in an array, as a scalar subquery.
 
     ``prob`` is the action's share of all rows (null when the action never
-    occurs) and ``mean`` its mean price, nulls ignored.  One partial aggregate
-    per task and one final merge, whatever the size of the log.
+    occurs) and ``mean`` its mean price, nulls ignored.  The price sum is exact
+    (decimal) and divided by the count once, so the mean does not depend on
+    partitioning or summation order and every run prints the same text.
+    ``prob_text`` and ``other_line`` are the rendered label probability and
+    the line of a candidate that was not logged; rendering them here, once,
+    keeps per-row expressions small.  One partial aggregate per task and one
+    final merge, whatever the size of the log.
     """
+    from logpolicy.functions.numbers import plain_double
+    from logpolicy.functions.tokens import numeric_token
     price = F.col(price_col or spec.action_numeric[0])
     act = F.col(spec.action_col)
-    total = F.count(F.lit(1))
+    aggs = [F.count(F.lit(1)).alias("total")]
+    for i, a in enumerate(spec.actions):
+        aggs += [F.count(F.when(act == a, F.lit(1))).alias(f"n{i}"),
+                 F.sum(F.when(act == a, price).cast("decimal(38,18)")).alias(f"sum{i}"),
+                 F.count(F.when(act == a, price)).alias(f"priced{i}")]
     items = []
-    for a in spec.actions:
-        n = F.count(F.when(act == a, F.lit(1)))
-        items.append(F.struct(F.when(n > 0, n / total).alias("prob"),
-                              F.avg(F.when(act == a, price)).alias("mean")))
-    return clean.agg(F.array(*items).alias("stats")).scalar()
+    for i, a in enumerate(spec.actions):
+        p = F.when(F.col(f"n{i}") > 0, F.col(f"n{i}") / F.col("total"))
+        mean = F.col(f"sum{i}").cast("double") / F.col(f"priced{i}")
+        items.append(F.struct(p.alias("prob"), mean.alias("mean"),
+                              F.coalesce(plain_double(p), F.lit("")).alias("prob_text"),
+                              F.concat(F.lit("|a "), numeric_token(spec.action_numeric[0], mean),
+                                       F.lit(f" |i {a} ")).alias("other_line")))
+    return clean.agg(*aggs).select(F.array(*items).alias("stats")).scalar()
 
 
 def outcome_to_cost(outcome: Column, spec: LogSpec = DEFAULT_SPEC, failure: int = 1, success: int = -1) -> Column:
@@ -82,13 +96,15 @@ def fallback_namespace(mean: Column, spec: LogSpec = DEFAULT_SPEC) -> Column:
 def candidate_structs(stats: Column, spec: LogSpec = DEFAULT_SPEC, symmetric: bool = False) -> Column:
     """The K candidate rows of each decision as an array of structs.
 
+    Expects the namespaces ``_s`` and ``_obs`` computed once per row.
+
     With ``symmetric`` every candidate carries only its action's mean price,
     so the logged row does not reveal itself to a learner.
     """
     act = F.col(spec.action_col)
     cost = outcome_to_cost(F.col(spec.outcome_col), spec).cast("double")
-    observed = observed_action_namespace(spec)
-    s = shared_namespace(spec)
+    observed = F.col("_obs")
+    s = F.col("_s")
     rows = []
     for i, a in enumerate(spec.actions):
         st = stats[i]
@@ -109,7 +125,7 @@ def candidate_structs(stats: Column, spec: LogSpec = DEFAULT_SPEC, symmetric: bo
 
 
 def expand_candidates(clean: DataFrame, stats: Column | None = None, spec: LogSpec = DEFAULT_SPEC,
-                      symmetric: bool = False) -> DataFrame:
+                      symmetric: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per decision and action of the set, always K rows.
 
     ``stats`` defaults to the statistics of ``clean`` itself; pass the
@@ -117,8 +133,9 @@ def expand_candidates(clean: DataFrame, stats: Column | None = None, spec: LogSp
     inform their own features.
     """
     stats = action_statistics(clean, spec) if stats is None else stats
-    return clean.select(F.col(spec.id_col).alias("decision_id"),
-                        F.inline(candidate_structs(stats, spec, symmetric)))
+    base = clean.select(F.col(spec.id_col).alias("decision_id"), spec.action_col, spec.outcome_col, *keep,
+                        shared_namespace(spec).alias("_s"), observed_action_namespace(spec).alias("_obs"))
+    return base.select("decision_id", F.inline(candidate_structs(stats, spec, symmetric)), *keep)
 
 
 def logged_rows(cands: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpolicy.functions.numbers import plain_double
 from logpolicy.functions.tokens import categorical_token, join_tokens, numeric_token
 from logpolicy.operators.candidates import action_statistics, outcome_to_cost
 from logpolicy.spec import DEFAULT_SPEC, LogSpec
@@ -46,22 +45,32 @@ def bandit_label(action: Column, cost: Column, prob: Column) -> Column:
 
 
 def action_line(i: int, stats: Column, spec: LogSpec = DEFAULT_SPEC) -> Column:
-    """The line of candidate position ``i``: labelled with observed features if logged, else the mean price."""
+    """The line of candidate position ``i``: labelled with observed features if logged, else the mean price.
+
+    Expects ``_cost`` (the cost text) and ``_obs`` (the observed action tokens)
+    computed once per row.
+    """
     a = spec.actions[i]
-    act = F.col(spec.action_col)
-    price = spec.action_numeric[0]
-    label = bandit_label(F.lit(a), outcome_to_cost(F.col(spec.outcome_col), spec), stats[i]["prob"])
-    chosen_line = F.concat(label, F.lit(" |a "), join_tokens(action_tokens(spec)), F.lit(f"|i {a} "))
-    other_line = F.concat(F.lit("|a "), numeric_token(price, stats[i]["mean"]), F.lit(f" |i {a} "))
-    return F.when(act == a, chosen_line).otherwise(other_line)
+    chosen_line = F.concat(F.lit(f"{a}:"), F.col("_cost"), F.lit(":"), stats[i]["prob_text"], F.lit(" |a "),
+                           F.col("_obs"), F.lit(f"|i {a} "))
+    return F.when(F.col(spec.action_col) == a, chosen_line).otherwise(stats[i]["other_line"])
 
 
 def label_at(i: int, stats: Column, spec: LogSpec = DEFAULT_SPEC) -> Column:
     a = spec.actions[i]
-    label = bandit_label(F.lit(a), outcome_to_cost(F.col(spec.outcome_col), spec), stats[i]["prob"])
+    label = F.concat(F.lit(f"{a}:"), F.col("_cost"), F.lit(":"), stats[i]["prob_text"])
     return F.when(F.col(spec.action_col) == a, label).otherwise(F.lit(""))
 
 
+def _rendered(clean: DataFrame, spec: LogSpec) -> DataFrame:
+    """Per-row pieces shared by all candidate lines, computed once."""
+    return clean.select(
+        F.col(spec.id_col).alias("decision_id"), spec.action_col,
+        shared_line(spec).alias("_shared"),
+        outcome_to_cost(F.col(spec.outcome_col), spec).cast("string").alias("_cost"),
+        join_tokens(action_tokens(spec)).alias("_obs"))
+
+
 def assemble_example(shared: Column, lines: list[Column]) -> Column:
     """Shared line and action lines, each ending in a newline."""
     return F.concat(*[F.concat(x, F.lit("\n")) for x in [shared, *lines]])
@@ -75,8 +84,7 @@ def log_to_adf(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, stats: Column | N
     """
     stats = action_statistics(clean, spec) if stats is None else stats
     lines = [action_line(i, stats, spec) for i in range(spec.k)]
-    return clean.select(F.col(spec.id_col).alias("decision_id"),
-                        assemble_example(shared_line(spec), lines).alias("value"))
+    return _rendered(clean, spec).select("decision_id", assemble_example(F.col("_shared"), lines).alias("value"))
 
 
 def candidate_lines(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, stats: Column | None = None) -> DataFrame:
@@ -84,7 +92,7 @@ def candidate_lines(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, stats: Colum
     stats = action_statistics(clean, spec) if stats is None else stats
     arr = F.array(*[F.struct(F.lit(i).alias("action_index"), action_line(i, stats, spec).alias("line"))
                     for i in range(spec.k)])
-    return clean.select(F.col(spec.id_col).alias("decision_id"), F.inline(arr))
+    return _rendered(clean, spec).select("decision_id", F.inline(arr))
 
 
 def candidate_labels(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, stats: Column | None = None) -> DataFrame:
@@ -92,7 +100,7 @@ def candidate_labels(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, stats: Colu
     stats = action_statistics(clean, spec) if stats is None else stats
     arr = F.array(*[F.struct(F.lit(i).alias("action_index"), label_at(i, stats, spec).alias("label"))
                     for i in range(spec.k)])
-    return clean.select(F.col(spec.id_col).alias("decision_id"), F.inline(arr))
+    return _rendered(clean, spec).select("decision_id", F.inline(arr))
 
 
 def order_examples(examples: DataFrame) -> DataFrame:
