@@ -17,24 +17,34 @@ from logpolicy.sources.tables import read_table
 K = 3
 
 
-def logged_split(clean: DataFrame, split: str) -> DataFrame:
-    """Logged decisions of one split with position, cost, date, segment and logged propensity."""
-    stats = action_statistics(clean)
+def logged_split(clean: DataFrame, split: str, with_prob: bool = True) -> DataFrame:
+    """Logged decisions of one split with position, cost, date, segment and (optionally) logged propensity.
+
+    The propensity needs one more aggregate over the split, so reports with
+    uniform weights leave it out.
+    """
     idx = action_to_index(F.col("action"))
+    prob = F.get(action_statistics(clean), idx)["prob"] if with_prob else F.lit(None).cast("double")
     return clean.filter(in_set()).select(
         F.lit(split).alias("split"), "decision_id", idx.alias("action_index"),
         outcome_to_cost(F.col("outcome")).alias("cost"),
-        F.to_date("logged_at").alias("decision_date"), "segment",
-        F.get(stats, idx)["prob"].alias("prob"))
+        F.to_date("logged_at").alias("decision_date"), "segment", prob.alias("prob"))
+
+
+def logged_side_of(train: DataFrame, hold: DataFrame, with_prob: bool = True) -> DataFrame:
+    """Logged decisions of both splits from cleaned training and held-out logs."""
+    return logged_split(train, "train", with_prob).unionByName(logged_split(hold, "test", with_prob))
 
 
-def logged_side(spark: SparkSession, root: str) -> DataFrame:
+def logged_side(spark: SparkSession, root: str, with_prob: bool = True) -> DataFrame:
     """Logged decisions of both splits: training for ``train``/``train_as_test``, the labelled holdout for ``test``."""
-    return logged_split(training_clean(spark, root), "train").unionByName(logged_split(holdout_clean(spark, root), "test"))
+    return logged_side_of(training_clean(spark, root), holdout_clean(spark, root), with_prob)
 
 
 def evaluate_runs(preds: DataFrame, logged: DataFrame, propensity: str = "uniform") -> DataFrame:
     """The report of every run in ``preds``; ``propensity`` is ``uniform`` (K = 3) or ``logged``."""
+    if propensity == "uniform":
+        logged = logged.drop("prob").withColumn("prob", F.lit(None).cast("double"))
     matched = match_predictions(preds, logged, ("prob",))
     weighted = ips_weight(matched, K, None if propensity == "uniform" else "prob")
     return policy_report(weighted, logged)
@@ -51,13 +61,13 @@ def evaluate_prediction_runs(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "evaluate_prediction_runs")
     write_prediction_lines(read_table(spark, root, "predictions"), f"{out}/runs")
     preds = parse_predictions(read_predictions(spark, f"{out}/runs"))
-    report = evaluate_runs(preds, logged_side(spark, root))
+    report = evaluate_runs(preds, logged_side(spark, root, with_prob=False))
     report.write.mode("overwrite").partitionBy("n", "pred_type").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
 
 
 def _matched(spark: SparkSession, root: str) -> DataFrame:
-    return match_predictions(parsed_predictions(spark, root), logged_side(spark, root), ("prob", "decision_date"))
+    return match_predictions(parsed_predictions(spark, root), logged_side(spark, root, with_prob=False), ("prob", "decision_date"))
 
 
 def matched_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +102,7 @@ def describe_matched_costs(spark: SparkSession, root: str) -> DataFrame:
 
 def best_feature_limit(spark: SparkSession, root: str) -> DataFrame:
     """The feature limit with the lowest held-out IPS loss."""
-    return best_run(evaluate_runs(parsed_predictions(spark, root), logged_side(spark, root)))
+    return best_run(evaluate_runs(parsed_predictions(spark, root), logged_side(spark, root, with_prob=False)))
 
 
 def prediction_position_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logpolicy.operators.learn import (KEY, LIMITS, candidate_costs, dr_costs, i
 from logpolicy.operators.linear import featurize, fit_dr_scorer, predict_cheapest
 from logpolicy.plans.common import HOLDOUT_CTES, TRAIN_CTES, holdout_clean, training_clean, write_table
 from logpolicy.plans.examples import SYMMETRIC_CANDIDATE_ROWS_SQL
-from logpolicy.plans.evaluate import evaluate_runs, logged_side
+from logpolicy.plans.evaluate import evaluate_runs, logged_side, logged_side_of
 from logpolicy.session import job_dir
 from logpolicy.sources.policy_store import policy_store
 from logpolicy.sources.predictions import write_predictions
@@ -110,7 +110,8 @@ def progressive_table(spark: SparkSession, root: str) -> DataFrame:
 def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
     """Fit, predict three sets and report fifteen runs of the table learner; mark the best limit."""
     out = job_dir(spark, "sweep_table_policies")
-    train, hold = training_clean(spark, root), holdout_clean(spark, root)
+    train = write_table(training_clean(spark, root), f"{out}/train_clean")
+    hold = write_table(holdout_clean(spark, root), f"{out}/holdout_clean")
     policy = write_table(table_policy(dr_costs(candidate_costs(train), table_cost_model(train))), f"{out}/fitted")
     policy = load_table_policies(spark, save_table_policies(policy, f"{out}/policies"))
     preds = _score_sets(train, hold, policy).unionByName(
@@ -119,7 +120,7 @@ def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
     from logpolicy.sources.predictions import read_predictions
     from logpolicy.operators.evaluate import parse_predictions
     runs = parse_predictions(read_predictions(spark, f"{out}/runs"))
-    report = mark_best(write_table(evaluate_runs(runs, logged_side(spark, root)), f"{out}/report_runs"))
+    report = mark_best(write_table(evaluate_runs(runs, logged_side_of(train, hold, False)), f"{out}/report_runs"))
     return write_table(report.select(*REPORT_COLUMNS, "best"), f"{out}/report")
 
 
@@ -194,7 +195,7 @@ def sweep_feature_limits(spark: SparkSession, root: str, limits: tuple[int, ...]
     write_predictions(allp, f"{out}/runs")
     from logpolicy.sources.predictions import read_predictions
     from logpolicy.operators.evaluate import parse_predictions
-    report = evaluate_runs(parse_predictions(read_predictions(spark, f"{out}/runs")), logged_side(spark, root))
+    report = evaluate_runs(parse_predictions(read_predictions(spark, f"{out}/runs")), logged_side(spark, root, with_prob=False))
     return write_table(mark_best(write_table(report, f"{out}/report_runs")).select(*REPORT_COLUMNS, "best"), f"{out}/report")
 
 

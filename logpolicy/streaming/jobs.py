@@ -201,7 +201,7 @@ def stream_prediction_report(spark: SparkSession, root: str) -> DataFrame:
     """The run report, updated while prediction lines arrive."""
     from logpolicy.plans.evaluate import logged_side
     out = job_dir(spark, "stream_prediction_report")
-    logged = logged_side(spark, root).select("split", "decision_id", "action_index", "cost")
+    logged = logged_side(spark, root, with_prob=False).select("split", "decision_id", "action_index", "cost")
     logged.write.mode("overwrite").parquet(f"{out}/logged")
     logged = spark.read.parquet(f"{out}/logged")
     run_prediction_report(landing_stream(spark, root, "predictions"), logged, out)
