@@ -64,30 +64,24 @@ def fit_table_policy(spark: SparkSession, root: str) -> DataFrame:
     return table_policy(_dr(spark, root)).select("n", *KEY, "action", "candidates", "score")
 
 
-def save_table_policies(policy: DataFrame, path: str) -> dict[int, str]:
-    """Save each limit's policy in its own store, with its settings; returns the store paths."""
-    paths = {}
-    for n in LIMITS:
-        p = f"{path}/n={n}"
-        policy_store(p).save(policy.filter(F.col("n") == n),
-                             {"learner": "table", "n": n, "key": list(KEY), "actions": ["1", "2", "3"]})
-        paths[n] = p
-    return paths
-
-
-def load_table_policies(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
-    tables = [policy_store(p).load(spark)[0] for p in paths.values()]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+def save_table_policies(policy: DataFrame, path: str) -> str:
+    """Save the policies of all limits, one folder per limit, with their settings."""
+    settings = {"learner": "table", "limits": list(LIMITS), "key": {str(n): ["segment"] + (["size_a"] if n >= 3 else [])
+                                                                  + (["size_b"] if n >= 4 else []) for n in LIMITS},
+                "actions": ["1", "2", "3"]}
+    policy_store(path).save(policy, settings, partition_by="n")
+    return path
+
+
+def load_table_policies(spark: SparkSession, path: str) -> DataFrame:
+    table, _ = policy_store(path).load(spark)
+    return table.select("n", *KEY, "action", "candidates", "score")
 
 
 def table_policy_saved(spark: SparkSession, root: str) -> DataFrame:
     """Fit the table policy of every limit, save each with its settings, and return the reloaded policies."""
     policy = write_table(fit_table_policy(spark, root), f"{job_dir(spark, 'table_policy')}/fitted")
-    paths = save_table_policies(policy, job_dir(spark, "table_policy_store"))
-    return load_table_policies(spark, paths)
+    return load_table_policies(spark, save_table_policies(policy, job_dir(spark, "table_policy_store")))
 
 
 def _score_sets(train: DataFrame, hold: DataFrame, policy: DataFrame) -> DataFrame:

@@ -17,9 +17,18 @@ class PolicyStore:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def save(self, table: DataFrame, settings: dict) -> None:
+    def save(self, table: DataFrame, settings: dict, partition_by: str | None = None) -> None:
+        """Write the table and its settings.
+
+        With ``partition_by`` each value (e.g. each feature limit) gets its
+        own folder, and saving some values never overwrites the others.
+        """
         spark = table.sparkSession
-        table.write.mode("overwrite").parquet(f"{self.path}/table")
+        if partition_by:
+            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition_by).parquet(f"{self.path}/table"))
+        else:
+            table.write.mode("overwrite").parquet(f"{self.path}/table")
         spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "settings string") \
             .coalesce(1).write.mode("overwrite").text(f"{self.path}/settings")
 
