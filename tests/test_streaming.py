@@ -49,3 +49,18 @@ def test_replayed_batch_replaces_its_output(spark, tmp_path):
     jobs.append_batch(df, path, 0)
     jobs.append_batch(df, path, 1)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_daily_costs_equal_the_batch_figures(spark):
+    from pyspark.sql import functions as F
+
+    from logpolicy.operators.candidates import outcome_to_cost
+    from logpolicy.plans.common import training_clean
+
+    root = data_root("sf0.001")
+    got = jobs.stream_daily_logged_costs(spark, root)
+    clean = training_clean(spark, root).filter(F.col("action").isin("1", "2", "3"))
+    expected = (clean.groupBy(F.to_date("logged_at").alias("decision_date"), "action")
+                .agg(F.count(F.lit(1)).alias("decisions"), F.avg(outcome_to_cost(F.col("outcome"))).alias("mean_cost")))
+    cols = ["decision_date", "action", "decisions", "mean_cost"]
+    assert spark_rows(got, cols) == spark_rows(expected, cols)
