@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpolicy.llm.documents import column_hash_share, read_text_table
@@ -113,11 +113,11 @@ def fit_filter(labelled: DataFrame, text_col: str = "text", lang_col: str = "lan
     return LanguageFilter(languages, slots)
 
 
-def identify(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the corrected share of n-grams that the language knows.
+def language_of(text: Column, model: LanguageFilter) -> Column:
+    """A struct of ``lang_pred`` and ``score``, the corrected share of n-grams that the language knows.
 
     Texts that are null or hold no letter, and all texts if the model knows no language, are ``und`` with score 0.
-    Ties go to the first language by name. Columns of these names are replaced.
+    Ties go to the first language by name.
     """
     languages = np.array([*model.languages, UNKNOWN])
 
@@ -132,11 +132,11 @@ def identify(docs: DataFrame, model: LanguageFilter, text_col: str = "text") ->
                 best[where[i:i + 500]], score[where[i:i + 500]] = shares.argmax(1), shares.max(1)
             yield pd.DataFrame({"lang_pred": languages[best], "score": score})
 
-    found = predict(text_col)
-    return docs.withColumn("lang_found", found).withColumns({"lang_pred": F.col("lang_found.lang_pred"), "score": F.col("lang_found.score")}).drop("lang_found")
+    return predict(text)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document; a fixed quarter of them is held out of the fit to measure accuracy."""
     docs = read_text_table(spark, root, "documents").withColumn("held_out", F.coalesce(column_hash_share(F.col("doc_id"), 4) == 2, F.lit(False)))
-    return identify(docs, fit_filter(docs.where(~F.col("held_out")))).select("doc_id", "held_out", "lang_pred", "score")
+    found = language_of(F.col("text"), fit_filter(docs.where(~F.col("held_out"))))
+    return docs.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")

@@ -136,8 +136,9 @@ def score_thresholds(tokens: DataFrame, max_false_share: float) -> dict[int, flo
     return out
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", max_false_share: float = 0.05, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of every document (all by default) and ``secrets``: its spans by start.
+def scan_secrets(docs: DataFrame, text_col: str = "text", max_false_share: float = 0.05, keep: list[str] | None = None,
+                 into: str = "secrets") -> DataFrame:
+    """The columns ``keep`` of every document (all by default) and, in ``into``, its spans by start.
 
     A span is ``(start, end, kind, rank)`` in code points, end exclusive; ``kind`` is ``assign``,
     ``access``, ``hex`` or ``random``, and ``rank`` its place in that list. Null and empty texts have no spans. A corpus without
@@ -164,7 +165,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", max_false_share: float
     apart = F.filter(random, lambda r: ~F.exists("known", lambda k: (k.start < r.end) & (r.start < k.end)))
     by_start = F.array_sort(F.transform(F.concat("known", apart), lambda s: F.struct(
         s.start.alias("start"), s["rank"].alias("rank"), s.end.alias("end"), s.kind.alias("kind"))))
-    return found.select("document.*", by_start.alias("secrets"))
+    return found.select("document.*", by_start.alias(into))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

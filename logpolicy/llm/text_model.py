@@ -65,7 +65,8 @@ class _Level:
     keys: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
-    totals: np.ndarray
+    totals: np.ndarray  # of all bytes after each context, of those without a transition of their own too
+    rest: np.ndarray  # the part of the total that has no transition
     kinds: np.ndarray
     shorter: np.ndarray  # how often the next shorter context is followed by the bytes known here
 
@@ -80,12 +81,19 @@ class ByteTrie:
             keys, counts = keys[order], counts[order].astype(float)
             contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
             add = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-            shorter = np.zeros(len(keys))
+            shorter, kept = np.zeros(len(keys)), add(counts)
+            totals = kept
             if length:
                 below = self.levels[-1]
+                # A context occurs as often as its last byte follows the others, and a first blank as often as a last one.
+                (blanks,), (some,) = _find(self.levels[0].keys, np.array([32], np.uint64))
+                place, known = _find(below.keys, contexts)
+                occurs = np.where(known, below.counts[place], 0) if len(below.keys) else np.zeros(len(contexts))
+                first_blank = self.levels[0].counts[blanks] if some else 0
+                totals = np.maximum(kept, np.where(contexts & np.uint64(0xFF) == 32, first_blank, occurs))
                 place, known = _find(below.keys, keys & np.uint64((1 << 8 * length) - 1))
                 shorter = np.where(known, below.counts[place], 0) if len(below.keys) else shorter
-            self.levels.append(_Level(keys, counts, contexts, add(counts), np.diff(np.append(first, len(keys))), add(shorter)))
+            self.levels.append(_Level(keys, counts, contexts, totals, totals - kept, np.diff(np.append(first, len(keys))), add(shorter)))
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word and the blank after it."""
@@ -105,9 +113,11 @@ class ByteTrie:
             total = np.where(seen, level.totals[context] - out_count[left], 0)
             kinds = np.where(seen, level.kinds[context] - out_kinds[left], 0)
             hit &= seen
-            logs[left[hit]] += np.log10((2 * level.counts[place[hit]] - 1) / (2 * total[hit]))
-            escape = seen & ~hit & (kinds > 0)
-            logs[left[escape]] += np.log10(kinds[escape] / (2 * total[escape]))
+            # Half an occurrence of each known byte goes to the escape, beside the bytes without a transition.
+            logs[left[hit]] += np.log10((level.counts[place[hit]] - 0.5) / total[hit])
+            free = np.where(seen, level.rest[context], 0) + kinds / 2
+            escape = seen & ~hit & (free > 0)
+            logs[left[escape]] += np.log10(free[escape] / total[escape])
             known = left[seen]
             out_count[known], out_kinds[known] = level.shorter[context[seen]], level.kinds[context[seen]]
             left = left[~hit]
