@@ -7,8 +7,8 @@ import numpy as np
 #: Small letters for A-Z, and one kind of white space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _random = np.random.default_rng(20_240_229)
-_BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _BASE)
+    out = np.full(n, BASE)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -39,7 +39,7 @@ def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.n
     word_bytes = data[inside[1:]]
     first = np.cumsum(sizes) - sizes
     place = np.arange(len(word_bytes)) - np.repeat(first, sizes)
-    terms = _BYTES[word_bytes] * _powers(int(sizes.max()))[place]
+    terms = BYTES[word_bytes] * _powers(int(sizes.max()))[place]
     return mix(np.add.reduceat(terms, first) + sizes.astype(np.uint64)), counts
 
 
