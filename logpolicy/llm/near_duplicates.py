@@ -70,24 +70,47 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.sort(wide.reshape(-1).view("<u8"))
 
 
-def document_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of all documents: ``id``, ``n``, the set's digest, keys, signature, and the set (48 bits a shingle)."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def document_sets(docs: DataFrame) -> DataFrame:
+    """For each ``(id, text)``: the id, the size ``n`` of the shingle set, its digest, and its signature."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch[i:i + 500]
-                found = shingle_sets([(t or "").encode() for t in part["text"]], WIDTH)
-                full = [s for s in found if len(s)]
-                signed = signatures(full) if full else np.zeros((0, SYMBOLS), np.uint16)
-                keys, some = iter(chunk_keys(signed)), iter(signed)
+                sets = shingle_sets([(t or "").encode() for t in part["text"]], WIDTH)
+                full = [s for s in sets if len(s)]
+                signed = iter(signatures(full) if full else [])
                 yield pd.DataFrame({
-                    "id": part["id"].to_numpy(), "n": [len(s) for s in found],
-                    "digest": [f"{len(s)}-{int(mix(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)):x}" if len(s) else None for s in found],
-                    "keys": [next(keys) if len(s) else None for s in found], "signature": [next(some).tobytes() if len(s) else None for s in found],
-                    "shingles": [_pack(s) for s in found]})
+                    "id": part["id"].to_numpy(), "n": [len(s) for s in sets],
+                    "digest": [f"{len(s)}-{int(mix(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)):x}" if len(s) else None for s in sets],
+                    "signature": [next(signed).tobytes() if len(s) else None for s in sets]})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(sets, "id long, n long, digest string, keys array<long>, signature binary, shingles binary")
+    return docs.mapInPandas(sign, "id long, n long, digest string, signature binary")
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, shingles)`` of the documents in ``ids``, 48 bits a shingle.
+
+    A bitmap of the ids keeps most other texts from being shuffled. Its size has a fixed bound; where it fills up,
+    more texts are shuffled, and the join still decides.
+    """
+    bits = min(26, max(10, (8 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << bits))
+    words = (ids.select(F.shiftright(place, 6).alias("word"), place.alias("place"))
+             .select("word", F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit")).groupBy("word").agg(F.expr("bit_or(bit)").alias("bits"))
+             .toPandas())  # at most 2^20 rows
+    bitmap = np.zeros(1 << max(bits - 6, 0), np.uint64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint64)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        p = places.to_numpy(np.int64)
+        return pd.Series((bitmap[p >> 6] >> (p & 63).astype(np.uint64) & np.uint64(1)) == 1)
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([_pack(s) for i in range(0, len(texts), 500) for s in shingle_sets([(t or "").encode() for t in texts[i:i + 500]], WIDTH)])
+
+    return docs.where("id is not null").where(marked(place)).join(ids, "id", "left_semi").select("id", pack("text").alias("shingles"))
 
 
 def _in_blocks(members: DataFrame, group: str, sizes: DataFrame, block: int) -> DataFrame:
@@ -140,14 +163,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id that links reach. Texts without words are linked with nothing, and documents without an id neither:
     their component is null. Repeated ids are linked through any of their texts.
     """
-    sets = written(document_sets(docs, id_col, text_col), "shingle_sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sets = written(document_sets(texts), "shingle_sets")
     with_id = sets.where("id is not null")
     # The smallest document of each distinct set stands for all documents with that set.
-    distinct = written(with_id.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct_sets")
-    chosen = with_id.join(distinct, ["digest", "id"], "left_semi")
-    filed = chosen.select("id", F.explode("keys").alias("key"))
+    distinct = written(with_id.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "distinct_sets")
+
+    @F.pandas_udf("array<long>")
+    def keys(signed: pd.Series) -> pd.Series:
+        return pd.Series(list(chunk_keys(np.frombuffer(b"".join(signed), np.uint16).reshape(len(signed), SYMBOLS))))
+
+    filed = distinct.select("id", F.explode(keys("signature")).alias("key"))
     crowded = filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_blocks(filed, "key", crowded, KEY_BLOCK).join(chosen.select("id", "signature"), "id")
+    members = _in_blocks(filed, "key", crowded, KEY_BLOCK).join(distinct.select("id", "signature"), "id")
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest, last = None, None
@@ -165,10 +193,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = members.repartition(*order).sortWithinPartitions(*order).mapInPandas(meet, "a long, b long")
     clusters = written(components(met).toDF("id", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    whole = _in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(chosen.select("id", "shingles"), "id")
+    whole = _in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(_sets_of(texts, clusters.select("id")), "id")
     links = whole.groupBy("cluster", "first", "second").applyInPandas(_confirm, "a long, b long")
     # Equal ids with different texts, and equal texts with different ids, connect as well.
-    same = with_id.join(distinct.withColumnRenamed("id", "b"), "digest").select(F.col("id").alias("a"), "b").where("a != b")
+    same = with_id.select("id", "digest").join(distinct.select("digest", F.col("id").alias("b")), "digest").select(F.col("id").alias("a"), "b").where("a != b")
     roots = components(links.union(same)).toDF("id", "root")
     return sets.join(roots, "id", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
 
