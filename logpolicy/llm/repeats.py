@@ -108,16 +108,16 @@ def _shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def _repeated_strings(docs: DataFrame, shared: DataFrame, parts: int) -> DataFrame:
-    """``(id, starts)``: where a string begins that a document with a smaller id holds too."""
+    """``(id, runs)``: where strings begin that a document with a smaller id holds too, as first places and their numbers."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[i:i + 500] for b in batches for i in range(0, len(b), 500)):
             out: dict[int, list] = {}
             for id_, text, answers in zip(batch["id"], _encoded(batch["text"]), batch["shared"]):
                 start, size, key = _runs_of(text)
                 known = np.concatenate([np.frombuffer(a["keys"], np.uint32).astype(np.uint64) | np.uint64(a["part"] << 32) for a in answers])
                 part = key % np.uint64(parts)
                 for i in np.flatnonzero(np.isin(key >> np.uint64(32) | part << np.uint64(32), known)).tolist():
-                    out.setdefault(int(key[i] // np.uint64(parts) % np.uint64(4 * parts)), []).append((id_, start[i], size[i], text[start[i]:start[i] + size[i] + LENGTH - 1]))
+                    out.setdefault(int(key[i] // np.uint64(parts) % np.uint64(16 * parts)), []).append((id_, start[i], size[i], text[start[i]:start[i] + size[i] + LENGTH - 1]))
             for p, rows in out.items():
                 ids, starts, sizes, texts = zip(*rows)
                 yield pd.DataFrame({"part": [p], "ids": [np.array(ids, np.int64).tobytes()], "starts": [np.array(starts, np.int64).tobytes()],
@@ -135,13 +135,16 @@ def _repeated_strings(docs: DataFrame, shared: DataFrame, parts: int) -> DataFra
         first = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
         late = ids != np.repeat(ids[first], np.diff(first, append=len(ids)))
         ids, starts = ids[late], starts[late]
-        order = np.argsort(ids, kind="stable")
-        some, at = np.unique(ids[order], return_index=True)
-        return pd.DataFrame({"id": some, "starts": [s.astype(np.int64).tobytes() for s in np.split(starts[order], at[1:])][:len(some)]})
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        first = np.flatnonzero((np.diff(ids, prepend=-1) != 0) | (np.diff(starts, prepend=-1) != 1))
+        runs = np.stack([starts[first], np.diff(first, append=len(ids))], 1)
+        some, at = np.unique(ids[first], return_index=True)
+        return pd.DataFrame({"id": some, "runs": [r.tobytes() for r in np.split(runs, at[1:])][:len(some)]})
 
     answers = shared.groupBy("id").agg(F.collect_list(F.struct("part", "keys")).alias("shared"))
     sent = docs.join(answers, "id").mapInPandas(send, "part long, ids binary, starts binary, sizes binary, bytes binary")
-    return sent.groupBy("part").applyInPandas(compare, "id long, starts binary")
+    return sent.groupBy("part").applyInPandas(compare, "id long, runs binary")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,19 +157,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with_id = rows.where("id is not null")
     parts = -(-rows.count() // PART_DOCS) or 1
     shared = written(_shared_anchors(with_id, parts), "shared_anchors")
-    repeated = written(_repeated_strings(with_id, shared, parts).groupBy("id").agg(F.collect_list("starts").alias("starts")), "repeated_strings")
+    repeated = written(_repeated_strings(with_id, shared, parts).groupBy("id").agg(F.collect_list("runs").alias("runs")), "repeated_strings")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text, starts in zip(_encoded(batch["text"]), batch["starts"]):
+            for text, runs in zip(_encoded(batch["text"]), batch["runs"]):
                 change = np.zeros(len(text) + 1, np.int64)
-                if starts is not None and len(starts):
+                if runs is not None and len(runs):
+                    first, n = np.frombuffer(b"".join(runs), np.int64).reshape(-1, 2).T
                     # Rows that repeat an id with a shorter text share its positions.
-                    at = np.frombuffer(b"".join(starts), np.int64)
-                    at = at[at + LENGTH <= len(text)]
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + LENGTH, -1)
+                    fits = first + n + LENGTH - 1 <= len(text)
+                    np.add.at(change, first[fits], 1)
+                    np.add.at(change, (first + n + LENGTH - 1)[fits], -1)
                 gone = np.cumsum(change)[:-1] > 0
                 out.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), np.frombuffer(text, np.uint8)[~gone].tobytes()))
             yield pd.concat([batch[["id"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
