@@ -101,6 +101,10 @@ class ByteTrie:
             return np.zeros(0)
         wanted, word = _transitions(words)
         wanted, back = np.unique(wanted, return_inverse=True)
+        return np.bincount(word, self.predict(wanted)[back], len(words))
+
+    def predict(self, wanted: np.ndarray) -> np.ndarray:
+        """The log10 probability of each transition's last byte after the others."""
         logs = np.zeros(len(wanted))
         left = np.arange(len(wanted))
         out_count, out_kinds = np.zeros(len(wanted)), np.zeros(len(wanted))
@@ -122,7 +126,7 @@ class ByteTrie:
             out_count[known], out_kinds[known] = level.shorter[context[seen]], level.kinds[context[seen]]
             left = left[~hit]
         logs[left] -= np.log10(np.maximum(256 - out_kinds[left], 1))
-        return np.bincount(word, logs[back], len(words))
+        return logs
 
 
 def word_blocks(docs: DataFrame, id_col: str, text_col: str, held_out_col: str) -> DataFrame:
