@@ -61,6 +61,11 @@ def plain_double(c: Column) -> Column:
     )
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def whole_text(c: Column) -> Column:
     """Text of a whole number (an integer column, or a double with no fraction)."""
     return c.cast("long").cast("string")

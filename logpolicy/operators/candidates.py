@@ -22,9 +22,10 @@ def action_statistics(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, price_col:
     """Per action of the set: ``struct(prob, mean, prob_text, other_line)`` in an array, as a scalar subquery.
 
     ``prob`` is the action's share of all rows (null when the action never
-    occurs) and ``mean`` its mean price, nulls ignored.  The price sum is exact
-    (decimal) and divided by the count once, so the mean does not depend on
-    partitioning or summation order and every run prints the same text.
+    occurs) and ``mean`` its mean price, nulls ignored.  Prices of up to ten
+    whole digits are summed exactly (decimal) and divided by the count once, so
+    the mean does not depend on partitioning or summation order and every run
+    prints the same text.  Larger prices are added as doubles.
     ``prob_text`` and ``other_line`` are the rendered label probability and
     the line of a candidate that was not logged; rendering them here, once,
     keeps per-row expressions small.  One partial aggregate per task and one
@@ -34,15 +35,18 @@ def action_statistics(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, price_col:
     from logpolicy.functions.tokens import numeric_token
     price = F.col(price_col or spec.action_numeric[0])
     act = F.col(spec.action_col)
+    exact = price.try_cast("decimal(28,18)")
     aggs = [F.count(F.lit(1)).alias("total")]
     for i, a in enumerate(spec.actions):
         aggs += [F.count(F.when(act == a, F.lit(1))).alias(f"n{i}"),
-                 F.sum(F.when(act == a, price).cast("decimal(38,18)")).alias(f"sum{i}"),
+                 F.sum(F.when(act == a, exact)).alias(f"sum{i}"),
+                 F.sum(F.when((act == a) & exact.isNull(), price)).alias(f"rest{i}"),
                  F.count(F.when(act == a, price)).alias(f"priced{i}")]
     items = []
     for i, a in enumerate(spec.actions):
         p = F.when(F.col(f"n{i}") > 0, F.col(f"n{i}") / F.col("total"))
-        mean = F.col(f"sum{i}").cast("double") / F.col(f"priced{i}")
+        summed = F.coalesce(F.col(f"sum{i}").cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"rest{i}"), F.lit(0.0))
+        mean = F.when(F.col(f"priced{i}") > 0, summed) / F.col(f"priced{i}")
         items.append(F.struct(p.alias("prob"), mean.alias("mean"),
                               F.coalesce(plain_double(p), F.lit("")).alias("prob_text"),
                               F.concat(F.lit("|a "), numeric_token(spec.action_numeric[0], mean),

@@ -39,11 +39,6 @@ def shared_line(spec: LogSpec = DEFAULT_SPEC) -> Column:
     return F.concat(F.lit("shared "), F.col(spec.id_col).cast("string"), F.lit("|s "), join_tokens(shared_tokens(spec)))
 
 
-def bandit_label(action: Column, cost: Column, prob: Column) -> Column:
-    """``action:cost:prob``; the cost prints as a whole number, a missing prob as empty."""
-    return F.concat(action, F.lit(":"), cost.cast("string"), F.lit(":"), F.coalesce(plain_double(prob), F.lit("")))
-
-
 def action_line(i: int, stats: Column, spec: LogSpec = DEFAULT_SPEC) -> Column:
     """The line of candidate position ``i``: labelled with observed features if logged, else the mean price.
 

@@ -20,7 +20,7 @@ from logpolicy.functions.tokens import FEATURE_TYPE
 from logpolicy.spec import ACTIONS
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SHARED_PATTERN = r"^shared ([0-9]+)\|s"
+SHARED_PATTERN = r"^shared (-?[0-9]+)\|s"
 CHUNK_LINES = 1 << 16
 
 
@@ -124,6 +124,6 @@ def validate_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) ->
     other = F.size(later) - n_act
     named = F.transform(act_lines, line_action)
     valid = did.isNotNull() & (named == F.array(*[F.lit(a) for a in actions])) & (n_lab <= 1) & (other == 0)
-    return records.select("source_file", "first_line", did.alias("decision_id"), n_act.alias("action_lines"),
+    return records.select("source_file", "first_line", "text", did.alias("decision_id"), n_act.alias("action_lines"),
                           n_lab.alias("labels"), other.cast("int").alias("other_lines"),
                           F.coalesce(valid, F.lit(False)).alias("valid"))

@@ -26,12 +26,12 @@ def latest_by_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFr
     A single hash aggregation with map-side partial combine: each task keeps
     only its latest row per key before the shuffle, so re-sends and copies
     never travel twice.  Rows equal in key and order column are copies, so any
-    of them may win.
+    of them may win.  Each column is an aggregate of its own, so columns that are
+    not used later are neither read nor shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    latest = F.max_by(F.struct(*others), F.col(order_col)).alias("_latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in others])
 
 
 def current_rows(log: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:

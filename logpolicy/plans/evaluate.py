@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpolicy.functions.numbers import utc_date
 from logpolicy.operators.candidates import action_statistics, action_to_index, outcome_to_cost
 from logpolicy.operators.evaluate import (REPORT_COLUMNS, best_run, describe_costs, ips_weight, loss_by_period,
                                           match_predictions, matched_loss, parse_predictions, policy_report,
@@ -28,7 +29,7 @@ def logged_split(clean: DataFrame, split: str, with_prob: bool = True) -> DataFr
     return clean.filter(in_set()).select(
         F.lit(split).alias("split"), "decision_id", idx.alias("action_index"),
         outcome_to_cost(F.col("outcome")).alias("cost"),
-        F.to_date("logged_at").alias("decision_date"), "segment", prob.alias("prob"))
+        utc_date(F.col("logged_at")).alias("decision_date"), "segment", prob.alias("prob"))
 
 
 def logged_side_of(train: DataFrame, hold: DataFrame, with_prob: bool = True) -> DataFrame:
@@ -63,7 +64,7 @@ def evaluate_prediction_runs(spark: SparkSession, root: str) -> DataFrame:
     preds = parse_predictions(read_predictions(spark, f"{out}/runs"))
     report = evaluate_runs(preds, logged_side(spark, root, with_prob=False))
     report.write.mode("overwrite").partitionBy("n", "pred_type").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    return spark.read.schema(report.schema).parquet(f"{out}/report").select(*REPORT_COLUMNS)
 
 
 def _matched(spark: SparkSession, root: str) -> DataFrame:

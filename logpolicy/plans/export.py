@@ -53,7 +53,8 @@ def validate_exported_examples(spark: SparkSession, root: str) -> DataFrame:
     checks = validate_records(_records(spark, root))
     out = job_dir(spark, "validate_exported_examples")
     checks.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/records")
-    back = spark.read.parquet(f"{out}/records")
+    # A partition column is read back as text, and the records' text stays in the folders.
+    back = spark.read.parquet(f"{out}/records").withColumn("valid", F.col("valid").cast("boolean"))
     return back.select("source_file", "first_line", "decision_id", "action_lines", "labels", "other_lines", "valid")
 
 

@@ -142,7 +142,7 @@ def shared_context_view(spark: SparkSession, root: str) -> DataFrame:
 
 def action_feature_view(spark: SparkSession, root: str) -> DataFrame:
     """The action-feature role of each cleaned decision."""
-    return split_roles(training_clean(spark, root))[1]
+    return split_roles(training_clean(spark, root))[1].select("decision_id", "action", "ticket", "price", "slot", "channel")
 
 
 def categorical_tokens(spark: SparkSession, root: str) -> DataFrame:

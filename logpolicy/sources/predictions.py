@@ -15,8 +15,9 @@ def write_prediction_lines(lines: DataFrame, root: str) -> None:
     """Write raw ``value`` lines of ``n, pred_type, value`` into run folders.
 
     Only the runs present in ``lines`` are replaced (dynamic partition overwrite).
+    The lines of a large run are split among tasks, each writing a file of its own.
     """
-    (lines.select("n", "pred_type", "value").repartition("n", "pred_type").write
+    (lines.select("n", "pred_type", "value").hint("rebalance", "n", "pred_type").write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("n", "pred_type").text(root))
 

@@ -20,10 +20,12 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logpolicy.functions.numbers import utc_date
 from logpolicy.operators.candidates import outcome_to_cost
 from logpolicy.operators.evaluate import REPORT_COLUMNS, parse_predictions, split_of
 from logpolicy.operators.prepare import clean_log, current_rows, latest_by_key
@@ -59,7 +61,9 @@ def _run(writer, checkpoint: str) -> None:
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:  # no batch has been written yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # other than that no batch has been written yet
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
@@ -124,7 +128,7 @@ def daily_costs_from_changes(changes: DataFrame) -> DataFrame:
     c = changes.filter(F.col("segment").isin(list(DEFAULT_SPEC.segment_fill))).fillna({"outcome": "0"})
     c = c.filter(F.col("action").isin(list(DEFAULT_SPEC.actions)))
     cost = outcome_to_cost(F.col("outcome"))
-    return (c.groupBy(F.to_date("logged_at").alias("decision_date"), "action")
+    return (c.groupBy(utc_date(F.col("logged_at")).alias("decision_date"), "action")
             .agg(F.sum("sign").alias("decisions"), F.sum(F.col("sign") * cost).alias("_s"))
             .filter(F.col("decisions") > 0)
             .select("decision_date", "action", F.col("decisions").cast("bigint").alias("decisions"),
@@ -205,4 +209,7 @@ def stream_prediction_report(spark: SparkSession, root: str) -> DataFrame:
     logged.write.mode("overwrite").parquet(f"{out}/logged")
     logged = spark.read.parquet(f"{out}/logged")
     run_prediction_report(landing_stream(spark, root, "predictions"), logged, out)
-    return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    # Without any match the stream may never write a report.
+    kinds = {"n": "int", "pred_type": "string", "total_user": "bigint", "total_N": "bigint"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'double')}" for c in REPORT_COLUMNS)
+    return _read_batches(spark, f"{out}/report", schema).select(*REPORT_COLUMNS)
