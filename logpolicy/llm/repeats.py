@@ -118,10 +118,11 @@ def _repeated_strings(docs: DataFrame, shared: DataFrame, parts: int) -> DataFra
                 part = key % np.uint64(parts)
                 for i in np.flatnonzero(np.isin(key >> np.uint64(32) | part << np.uint64(32), known)).tolist():
                     out.setdefault(int(key[i] // np.uint64(parts) % np.uint64(16 * parts)), []).append((id_, start[i], size[i], text[start[i]:start[i] + size[i] + LENGTH - 1]))
+            packed = []
             for p, rows in out.items():
-                ids, starts, sizes, texts = zip(*rows)
-                yield pd.DataFrame({"part": [p], "ids": [np.array(ids, np.int64).tobytes()], "starts": [np.array(starts, np.int64).tobytes()],
-                                    "sizes": [np.array(sizes, np.int64).tobytes()], "bytes": [b"".join(texts)]})
+                *numbers, texts = zip(*rows)
+                packed.append((p, *[np.array(x, np.int64).tobytes() for x in numbers], b"".join(texts)))
+            yield pd.DataFrame(packed, columns=["part", "ids", "starts", "sizes", "bytes"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, starts, sizes = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("ids", "starts", "sizes"))
