@@ -60,10 +60,15 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return np.stack(keys, 1)
 
 
-def _pack(shingles: np.ndarray) -> bytes:
+def pack_set(shingles: np.ndarray) -> bytes:
     return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
+def set_digest(s: np.ndarray) -> str | None:
+    """Equal for equal sets; None for the empty one."""
+    return f"{len(s)}-{int(mix(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)):x}" if len(s) else None
+
+
 def _unpack(packed: bytes) -> np.ndarray:
     wide = np.zeros((len(packed) // 6, 8), np.uint8)
     wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
@@ -81,7 +86,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 signed = iter(signatures(full) if full else [])
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "n": [len(s) for s in sets],
-                    "digest": [f"{len(s)}-{int(mix(s).sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s)):x}" if len(s) else None for s in sets],
+                    "digest": [set_digest(s) for s in sets],
                     "signature": [next(signed).tobytes() if len(s) else None for s in sets]})
 
     return docs.mapInPandas(sign, "id long, n long, digest string, signature binary")
@@ -108,12 +113,12 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
-        return pd.Series([_pack(s) for i in range(0, len(texts), 500) for s in shingle_sets([(t or "").encode() for t in texts[i:i + 500]], WIDTH)])
+        return pd.Series([pack_set(s) for i in range(0, len(texts), 500) for s in shingle_sets([(t or "").encode() for t in texts[i:i + 500]], WIDTH)])
 
     return docs.where("id is not null").where(marked(place)).join(ids, "id", "left_semi").select("id", pack("text").alias("shingles"))
 
 
-def _in_blocks(members: DataFrame, group: str, sizes: DataFrame, block: int) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, sizes: DataFrame, block: int) -> DataFrame:
     """``members`` with ``first`` and ``second`` block: each pair of members of a group shares such a pair of blocks."""
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
@@ -140,7 +145,8 @@ def _meet(rows: pd.DataFrame) -> list[tuple[int, int]]:
     return _links(rows["id"].to_numpy(), lambda i, others, _: others[(signed[others] != signed[i]).sum(1) <= DISTANCE])
 
 
-def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
+def confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links ``(a, b)`` that connect all rows ``(id, shingles)`` whose full sets are similar enough."""
     sets = [_unpack(s) for s in rows["shingles"]]
     sizes = np.array([len(s) for s in sets])
 
@@ -175,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     filed = distinct.select("id", F.explode(keys("signature")).alias("key"))
     crowded = filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_blocks(filed, "key", crowded, KEY_BLOCK).join(distinct.select("id", "signature"), "id")
+    members = in_blocks(filed, "key", crowded, KEY_BLOCK).join(distinct.select("id", "signature"), "id")
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest, last = None, None
@@ -193,8 +199,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = members.repartition(*order).sortWithinPartitions(*order).mapInPandas(meet, "a long, b long")
     clusters = written(components(met).toDF("id", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    whole = _in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(_sets_of(texts, clusters.select("id")), "id")
-    links = whole.groupBy("cluster", "first", "second").applyInPandas(_confirm, "a long, b long")
+    whole = in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(_sets_of(texts, clusters.select("id")), "id")
+    links = whole.groupBy("cluster", "first", "second").applyInPandas(confirmed_links, "a long, b long")
     # Equal ids with different texts, and equal texts with different ids, connect as well.
     same = with_id.select("id", "digest").join(distinct.select("digest", F.col("id").alias("b")), "digest").select(F.col("id").alias("a"), "b").where("a != b")
     roots = components(links.union(same)).toDF("id", "root")

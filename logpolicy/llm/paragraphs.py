@@ -1,29 +1,115 @@
-"""Paragraphs that nearly repeat an earlier one, found by MinHash keys and confirmed on full shingle sets."""
+"""Near-repeated paragraphs: MinHash banding, confirmed by exact Jaccard similarity, clustered by components.
+
+A paragraph is a line of a document. Its shingle set gives ``bands * rows`` minima,
+and the ``rows`` minima of a band form one key. Paragraphs that share a key collide.
+``tune_bands`` picks the most selective keys that still let nearly all similar pairs
+collide.
+
+Paragraphs with equal sets are one from the start, so a line that stands in a third of
+all documents is a single candidate. Colliding paragraphs form candidate groups, which
+are compared on full sets in blocks.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpolicy.llm.components import components
 from logpolicy.llm.documents import read_text_table, written
-from logpolicy.llm.near_duplicates import near_duplicates
+from logpolicy.llm.near_duplicates import CLUSTER_BLOCK, SIMILAR, WIDTH, confirmed_links, in_blocks, pack_set, set_digest
+from logpolicy.llm.shingles import mix, shingle_sets
+
+BANDS = 12
+#: Least share of pairs at the similarity threshold that must collide.
+RECALL = 0.998
+_BATCH = 2000
+
+
+def tune_bands(similarity: float, bands: int = BANDS, recall: float = RECALL) -> int:
+    """The most rows for each band with which pairs of that similarity still collide often enough."""
+    rows = 1
+    while 1 - (1 - similarity ** (rows + 1)) ** bands >= recall:
+        rows += 1
+    return rows
+
+
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """``bands`` keys for each non-empty set."""
+    random = np.random.default_rng(4_177_201)
+    flips, factors = random.integers(0, 2**63, (2, bands * rows), np.uint64)
+    joined = np.concatenate(sets)
+    starts = np.cumsum([0, *[len(s) for s in sets[:-1]]])
+    keys = np.empty((len(sets), bands), np.uint64)
+    for band in range(bands):
+        key = np.full(len(sets), band, np.uint64)
+        for i in range(band * rows, (band + 1) * rows):
+            key = mix(key + np.minimum.reduceat((joined ^ flips[i]) * (factors[i] | np.uint64(1)), starts))
+        keys[:, band] = key
+    return keys.view(np.int64)
 
-#: Shorter paragraphs, such as headings, stay.
-LEAST_WORDS = 10
-_PLACES = 1 << 24
 
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "text"))
 
-def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph to remove: its document, place and text, and the document and place that it repeats.
 
-    Ids are non-negative and below 2^39; documents without an id or text have no rows.
+def _signed(lines: DataFrame, kind: str, min_words: int, rows: int) -> DataFrame:
+    """``(doc, place, digest, keys)`` of every paragraph of at least ``min_words`` words."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b[i:i + _BATCH] for b in batches for i in range(0, len(b), _BATCH)):
+            sets = shingle_sets([t.encode() for t in batch["text"]], WIDTH)
+            full = np.array([len(s) > 0 for s in sets])
+            if full.any():
+                some = [s for s in sets if len(s)]
+                yield batch.loc[full, ["doc", "place"]].assign(digest=[set_digest(s) for s in some], keys=list(band_keys(some, BANDS, rows)))
+
+    long = lines.where(F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")) >= min_words)
+    return long.mapInPandas(sign, f"doc {kind}, place int, digest string, keys array<long>")
+
+
+def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = WIDTH) -> DataFrame:
+    """One row per paragraph to remove: its document and place, and the document and place that it repeats.
+
+    Paragraphs are similar if their sets of five-word shingles are at least 75% alike. Of each group of similar ones,
+    the first by document and place stays. Paragraphs of fewer than ``min_words`` words, such as headings, stay too.
+    Documents without an id or text have no rows, and neither has an empty table. Repeats within a document count,
+    but rows that repeat an id share their places, so equal rows are not repeats of each other.
     """
-    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "text"))
-    long = written(lines.where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_WORDS)
-                   .select((F.col("doc") * _PLACES + F.col("place")).alias("id"), "text"), "paragraphs")
-    late = near_duplicates(long, "id", "text").where("id != component_id").select("id", "component_id").distinct()
-    split = lambda c, doc, place: (F.shiftright(c, 24).alias(doc), F.col(c).bitwiseAND(_PLACES - 1).alias(place))
-    return long.join(late, "id").select(*split("id", id_col, "paragraph"), *split("component_id", "first_doc_id", "first_paragraph"), "text")
+    kind = dict(docs.dtypes)[id_col]
+    lines = _lines(docs, id_col, text_col)
+    signed = written(_signed(lines, kind, min_words, tune_bands(SIMILAR / 100)), "paragraphs")
+    distinct = written(signed.groupBy("digest").agg(F.min(F.struct("doc", "place")).alias("first"), F.max(F.struct("doc", "place")).alias("last"), F.min("keys").alias("keys"))
+                       .withColumn("id", F.monotonically_increasing_id()), "distinct_paragraphs")
+
+    filed = distinct.select("id", F.explode("keys").alias("key"))
+    crowded = filed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1").drop("size")
+    met = filed.join(crowded, "key").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    groups = written(components(met).toDF("id", "cluster"), "paragraph_groups")
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b[i:i + _BATCH] for b in batches for i in range(0, len(b), _BATCH)):
+            found = shingle_sets([t.encode() for t in batch["text"]], WIDTH)
+            # Rows that repeat a document id may hold other texts in the same place.
+            own = np.array([set_digest(s) for s in found], object) == batch["digest"].to_numpy()
+            yield pd.DataFrame({"id": batch["id"][own], "shingles": [pack_set(s) for s, o in zip(found, own) if o]})
+
+    wanted = distinct.join(groups, "id", "left_semi").select("id", "digest", "first.doc", "first.place")
+    full = lines.join(wanted, ["doc", "place"]).select("id", "digest", "text").mapInPandas(sets, "id long, shingles binary").dropDuplicates(["id"])
+    sizes = groups.groupBy("cluster").agg(F.count("*").alias("size"))
+    links = (in_blocks(groups, "cluster", sizes, CLUSTER_BLOCK).join(full, "id")
+             .groupBy("cluster", "first", "second").applyInPandas(confirmed_links, "a long, b long"))
+    roots = written(components(links).toDF("id", "root"), "paragraph_roots")
+
+    rooted = distinct.drop("keys").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.max("last").alias("last")).where("kept != last")
+    late = rooted.join(kept.drop("last"), "root").select("digest", "kept")
+    return (signed.select("digest", F.struct("doc", "place").alias("own")).join(late, "digest").where("own != kept").distinct()
+            .select(F.col("own.doc").alias(id_col), F.col("own.place").alias("paragraph"),
+                    F.col("kept.doc").alias(f"first_{id_col}"), F.col("kept.place").alias("first_paragraph")))
 
 
 def paragraph_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logpolicy.llm import contamination, languages, near_duplicates, packing, repeats, secret_scan, text_model, top_k
+from logpolicy.llm import contamination, languages, near_duplicates, packing, paragraphs, repeats, secret_scan, text_model, top_k
 from logpolicy.llm.components import components
 from logpolicy.llm.html_text import extract_main_text
 
@@ -171,3 +171,38 @@ def test_search_equals_brute_force(spark):
     expected = [(q, n + 1, int(i), int(whole[q] @ whole[i])) for q in range(0, 309, 50)
                 for n, i in enumerate([i for i in np.argsort(-(whole @ whole[q]), kind="stable") if i != q][:4])]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_repeated_paragraphs_match_all_pairs(spark, docs, none):
+    passage, rng = prose(20, 70), random.Random(4)
+    rows = [(i, t) for i, t in TEXTS if i != 10]
+    for i in range(20, 60):
+        words = passage.split()
+        for _ in range(i % 7):
+            words[rng.randrange(70)] = "changed"
+        rows.append((i, "\n".join([prose(i, 40), " ".join(words), "Short heading", "", prose(i + 100, 12)])))
+    rows.append((60, f"{passage}\n{passage}"))
+    table = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, place int").repartition(3)
+
+    def shingles(line):
+        w = re.findall(r"[^\x20\x09-\x0D]+", lower(line))
+        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+
+    places = [(i, p, s) for i, t in rows if i and t for p, line in enumerate(t.split("\n")) if (s := shingles(line))]
+    first = {(i, p): (i, p) for i, p, _ in places}
+    changed = True
+    pairs = [((i, p), (j, q)) for i, p, a in places for j, q, b in places if (i, p) < (j, q) and 100 * len(a & b) >= 75 * len(a | b)]
+    while changed:
+        changed = False
+        for a, b in pairs:
+            if first[a] != first[b]:
+                first[a] = first[b] = min(first[a], first[b])
+                changed = True
+    found = {(r[0], r[1]): (r[2], r[3]) for r in paragraphs.repeated_paragraphs(table).collect()}
+    assert found == {k: v for k, v in first.items() if k != v} and (60, 1) in found
+    assert paragraphs.repeated_paragraphs(none).count() == 0
+
+
+def test_bands_let_similar_paragraphs_collide():
+    rows = paragraphs.tune_bands(0.75)
+    assert 1 - (1 - 0.75 ** rows) ** paragraphs.BANDS >= paragraphs.RECALL > 1 - (1 - 0.75 ** (rows + 1)) ** paragraphs.BANDS
