@@ -46,7 +46,8 @@ class WordTokenizer:
         self._clear()
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The fast form leaves out character offsets, which packing has no use for.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
@@ -56,8 +57,8 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         pools, sizes = [self.pool], []
         plain = len(self.mark) == 1
-        for i in range(0, len(words), 5000):
-            part = words[i:i + 5000]
+        for i in range(0, len(words), 1000):
+            part = words[i:i + 1000]
             ids = None
             if plain and not any(_MARK in w for w in part):
                 ids = np.array(self._ids(f" {_MARK} ".join([*part, ""])), np.uint32)
