@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpolicy.operators.candidates import action_statistics, action_to_index, outcome_to_cost
+from logpolicy.operators.candidates import action_statistics, outcome_to_cost
 from logpolicy.spec import DEFAULT_SPEC, LogSpec
 
 LIMITS = (1, 2, 3, 4, 5)
@@ -74,19 +74,23 @@ def dr_costs(cands: DataFrame, model: DataFrame, limits: tuple[int, ...] = LIMIT
     return j.select("n", "decision_id", "action_index", "action", *KEY, c_hat.alias("c_hat"), dr.alias("dr"))
 
 
-def table_policy(dr: DataFrame) -> DataFrame:
-    """One score per limit, key and candidate action: the mean doubly robust cost; lower is better."""
-    return dr.groupBy("n", *KEY, "action").agg(F.count(F.lit(1)).alias("candidates"), F.avg("dr").alias("score"))
+def table_policy(clean: DataFrame, limits: tuple[int, ...] = LIMITS, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """One score per limit, key and candidate action: the mean doubly robust cost; lower is better.
 
+    The cost model is the mean over the same decisions, so the corrections of a key and action sum to zero and
+    the mean is the logged mean cost itself. One aggregation by key gives all actions; one never logged there scores 0.
+    """
+    rows = per_limit(clean.withColumn("cost", outcome_to_cost(F.col(spec.outcome_col), spec)), limits, [spec.action_col, "cost"])
+    means = [F.avg(F.when(F.col(spec.action_col) == a, F.col("cost"))).alias(f"mean{i}") for i, a in enumerate(spec.actions)]
+    scores = F.array(*[F.struct(F.lit(a).alias("action"), F.coalesce(f"mean{i}", F.lit(0.0)).alias("score"))
+                       for i, a in enumerate(spec.actions)])
+    return (rows.groupBy("n", *KEY).agg(F.count(F.lit(1)).alias("candidates"), *means)
+            .select("n", *KEY, "candidates", F.inline(scores)).select("n", *KEY, "action", "candidates", "score"))
 
-def pick_cheapest(scores: Column) -> Column:
-    """Position of the lowest score, a missing score counting as 0; ties go to the lowest position.
 
-    Scores are compared at 12 decimal places, so candidates whose scores are
-    equal up to floating-point noise count as tied.
-    """
-    return F.array_min(F.transform(scores, lambda s, i: F.struct(F.round(F.coalesce(s, F.lit(0.0)), 12).alias("s"),
-                                                                 i.alias("i"))))["i"]
+def pick_cheapest(scores: Column) -> Column:
+    """Position of the lowest score, a missing score counting as 0; ties go to the lowest position."""
+    return F.array_min(F.transform(scores, lambda s, i: F.struct(F.coalesce(s, F.lit(0.0)).alias("s"), i.alias("i"))))["i"]
 
 
 def score_vectors(policy: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
@@ -130,42 +134,30 @@ def progressive_table_predictions(clean: DataFrame, blocks: int = 10, limits: tu
                                   spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict each decision from earlier id blocks only, with the table learner.
 
-    For block ``b`` the cost model and policy of the rows in blocks below
-    ``b`` are the closed form of their sums: with ``D`` decisions of a key,
-    ``C`` of them logging action a with total cost ``T``, ``c_hat = T / C`` and the mean doubly robust cost is
-    ``c_hat + (U - c_hat * C / p) / D``.  So the whole progressive pass is one
+    For block ``b`` an action scores ``T / C``, its total cost and number of decisions in the
+    blocks below ``b``, as in ``table_policy``.  So the whole progressive pass is one
     aggregation per (limit, block, key), running sums over earlier blocks, and
     one join back; block 0 has no history and scores 0 everywhere.
     """
-    stats = action_statistics(clean, spec)
     act = F.col(spec.action_col)
     cost = outcome_to_cost(F.col(spec.outcome_col), spec)
     base = id_blocks(clean.select("decision_id", "action", "outcome", *KEY), blocks)
     rows = per_limit(base.withColumn("cost", cost), limits, ["decision_id", "block", "action", "cost"])
-    aggs = [F.count(F.lit(1)).alias("D")]
+    aggs = []
     for i, a in enumerate(spec.actions):
         aggs += [F.count(F.when(act == a, 1)).alias(f"C{i}"),
                  F.sum(F.when(act == a, F.col("cost"))).alias(f"T{i}")]
     per_block = rows.groupBy("n", "block", *KEY).agg(*aggs)
     earlier = Window.partitionBy("n", *KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ["D"] + [f"{x}{i}" for i in range(spec.k) for x in "CT"]
+    sums = [f"{x}{i}" for i in range(spec.k) for x in "CT"]
     cum = per_block.select("n", "block", *KEY, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in sums])
-    scores = []
-    for i in range(spec.k):
-        c_hat = F.when(F.col(f"C{i}") > 0, F.col(f"T{i}") / F.col(f"C{i}")).otherwise(F.lit(0.0))
-        resid = (F.col(f"T{i}") - c_hat * F.col(f"C{i}")) / (stats[i]["prob"] * F.col("D"))
-        score = F.when(F.col("D") > 0, c_hat + resid)
-        scores.append(F.coalesce(score, F.lit(0.0)))
+    scores = [F.when(F.col(f"C{i}") > 0, F.col(f"T{i}") / F.col(f"C{i}")).otherwise(F.lit(0.0)) for i in range(spec.k)]
     cum = cum.select("n", "block", *KEY, F.array(*scores).alias("scores"))
     j = key_join(rows.select("n", "decision_id", "block", *KEY), cum, ["block"])
     return j.select("n", F.lit("train").alias("pred_type"), "decision_id", "block",
                     pick_cheapest(F.col("scores")).cast("int").alias("action_index"))
 
 
-def logged_index(spec: LogSpec = DEFAULT_SPEC) -> Column:
-    return action_to_index(F.col(spec.action_col), spec)
-
-
 def candidate_costs(clean: DataFrame, stats: Column | None = None, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Candidates with only the columns learning needs: position, action, logged flag, cost, prob and key."""
     stats = action_statistics(clean, spec) if stats is None else stats

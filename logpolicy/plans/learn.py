@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpolicy.operators.candidates import action_statistics, expand_candidates
-from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best
+from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best, tag_run
 from logpolicy.operators.features import feature_rows, hashed_rows, limit_features
 from logpolicy.operators.learn import (KEY, LIMITS, candidate_costs, dr_costs, id_blocks,
                                        progressive_table_predictions, score_table_policy, table_cost_model,
@@ -61,7 +61,7 @@ def dr_costs_by_limit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_table_policy(spark: SparkSession, root: str) -> DataFrame:
-    return table_policy(_dr(spark, root)).select("n", *KEY, "action", "candidates", "score")
+    return table_policy(training_clean(spark, root))
 
 
 def save_table_policies(policy: DataFrame, path: str) -> str:
@@ -106,7 +106,7 @@ def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "sweep_table_policies")
     train = write_table(training_clean(spark, root), f"{out}/train_clean")
     hold = write_table(holdout_clean(spark, root), f"{out}/holdout_clean")
-    policy = write_table(table_policy(dr_costs(candidate_costs(train), table_cost_model(train))), f"{out}/fitted")
+    policy = write_table(table_policy(train), f"{out}/fitted")
     policy = load_table_policies(spark, save_table_policies(policy, f"{out}/policies"))
     preds = _score_sets(train, hold, policy).unionByName(
         progressive_table_predictions(train).select("n", "pred_type", "decision_id", "action_index"))
@@ -123,20 +123,21 @@ def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
 LINEAR_LIMIT = 2
 
 
-def _linear_inputs(spark: SparkSession, root: str, n: int):
+def _linear_candidates(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out candidates, written once for the vectors of every limit."""
     out = job_dir(spark, "linear_inputs")
     train = training_clean(spark, root)
     stats = action_statistics(train)
     cands = write_table(expand_candidates(train, stats, symmetric=True), f"{out}/train")
     hold = write_table(expand_candidates(holdout_clean(spark, root), stats, symmetric=True), f"{out}/holdout")
-    return featurize(cands, n), featurize(hold, n)
+    return cands, hold
 
 
 def train_linear_policy(spark: SparkSession, root: str, n: int = LINEAR_LIMIT) -> DataFrame:
     """Fit the doubly robust linear policy, save it, reload it and pick an action for each held-out decision."""
     out = job_dir(spark, "train_linear_policy")
-    train_vec, hold_vec = _linear_inputs(spark, root, n)
-    train_vec = write_table(train_vec, f"{out}/train_vectors")
+    train, hold = _linear_candidates(spark, root)
+    train_vec, hold_vec = write_table(featurize(train, n), f"{out}/train_vectors"), featurize(hold, n)
     _, scorer = fit_dr_scorer(train_vec)
     scorer.write().overwrite().save(f"{out}/scorer")
     spark.createDataFrame([(f'{{"learner": "linear", "n": {n}, "bits": 18, "terms": ["si", "ai", "ss", "aa", "sai"]}}',)],
@@ -162,8 +163,8 @@ def progressive_linear(train_vec: DataFrame, blocks: int, max_iter: int) -> Data
 
 def progressive_linear_predictions(spark: SparkSession, root: str, blocks: int = 4, n: int = LINEAR_LIMIT) -> DataFrame:
     """Progressive ``train`` predictions of the linear learner at limit 2."""
-    train_vec, _ = _linear_inputs(spark, root, n)
-    return (progressive_linear(train_vec, blocks, 20)
+    train, _ = _linear_candidates(spark, root)
+    return (progressive_linear(featurize(train, n), blocks, 20)
             .select(F.lit(n).alias("n"), F.lit("train").alias("pred_type"), "decision_id", "block", "action_index"))
 
 
@@ -171,18 +172,16 @@ def sweep_feature_limits(spark: SparkSession, root: str, limits: tuple[int, ...]
                          max_iter: int = 15) -> DataFrame:
     """The feature-limit experiment with the linear learner: three prediction sets per limit, reported and ranked."""
     out = job_dir(spark, "sweep_feature_limits")
+    train, hold = _linear_candidates(spark, root)
     preds = []
     for n in limits:
-        train_vec, hold_vec = _linear_inputs(spark, root, n)
-        train_vec = write_table(train_vec, f"{out}/vectors/n={n}")
+        train_vec, hold_vec = write_table(featurize(train, n), f"{out}/vectors/n={n}"), featurize(hold, n)
         _, scorer = fit_dr_scorer(train_vec, max_iter)
         scorer.write().overwrite().save(f"{out}/policies/n={n}")
         scorer = LinearRegressionModel.load(f"{out}/policies/n={n}")
-        def tag(df: DataFrame, t: str, n: int = n) -> DataFrame:
-            return df.select(F.lit(n).alias("n"), F.lit(t).alias("pred_type"), "decision_id", "action_index")
-
-        preds += [tag(predict_cheapest(scorer, train_vec), "train_as_test"), tag(predict_cheapest(scorer, hold_vec), "test"),
-                  tag(progressive_linear(train_vec, blocks, max_iter), "train")]
+        sets = {"train_as_test": predict_cheapest(scorer, train_vec), "test": predict_cheapest(scorer, hold_vec),
+                "train": progressive_linear(train_vec, blocks, max_iter)}
+        preds += [tag_run(df.select("decision_id", "action_index"), n, name) for name, df in sets.items()]
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpolicy.operators.prepare import clean_log, field_rejects
+from logpolicy.operators.prepare import clean_log, current_rows, field_rejects
 from logpolicy.plans.common import (HOLDOUT_CTES, TRAIN_CTES, holdout_clean, training_current,
                                     write_table, written)
 from logpolicy.session import job_dir
+from logpolicy.sources.tables import read_log_csv
 from logpolicy.spec import DEFAULT_SPEC
 
 
@@ -28,6 +29,11 @@ def clean_decisions(spark: SparkSession, root: str) -> DataFrame:
     return prepare_log(spark, root, job_dir(spark, "clean_decisions"))["clean"]
 
 
+def clean_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """Typed, cleaned decisions of a log that arrives as comma-separated files, written as a table."""
+    return written(spark, "clean_csv_log", clean_log(current_rows(read_log_csv(spark, path), DEFAULT_SPEC), DEFAULT_SPEC))
+
+
 def decision_field_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Fields of current decisions that break their rule, quarantined beside the cleaned log."""
     return prepare_log(spark, root, job_dir(spark, "decision_field_rejects"))["rejects"]

@@ -42,6 +42,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Timestamps in comma-separated logs, with up to six digits of a second.
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -49,3 +53,14 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table of ``root`` with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_log_csv(spark: SparkSession, path: str, with_outcome: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read a decision log from comma-separated files with a header, by its declared schema.
+
+    Fields are kept as they stand, spaces included; an empty field without quotes is null, and so is ``\\N``. Quotes inside a quoted
+    field are doubled. An id or timestamp that does not parse is null. The header must name the declared columns in
+    order. A file whose fields hold line breaks is read by one task; without such fields, ``multi_line=False`` splits it.
+    """
+    return (spark.read.schema(_log_schema(with_outcome))
+            .csv(path, header=True, enforceSchema=False, multiLine=multi_line, escape='"', nullValue="\\N", timestampFormat=CSV_TIME))
