@@ -87,15 +87,32 @@ def test_pieces_hold_every_token_once(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
-def test_removed_bytes_are_those_of_earlier_strings(docs, none):
+def check_repeats(docs, texts):
+    """Compare removal with a dictionary of all strings of 50 bytes; gives the results by id."""
     got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
     seen = {}
-    for i, text in TEXTS:
+    for i, text in texts:
         if i:
             data = (text or "").encode()
             starts = [k for k in range(len(data) - 49) if seen.setdefault(data[k:k + 50], i) < i]
             gone = {p for k in starts for p in range(k, k + 50)}
             assert got[i] == (len(data), len(gone), bytes(b for p, b in enumerate(data) if p not in gone)), i
+    return got
+
+
+def test_repeats_between_edited_copies(spark):
+    random_ = random.Random(8)
+    texts = []
+    for i in range(1, 120):
+        letters = list("".join(prose(random_.randrange(5), 60)[random_.randrange(40):] for _ in range(random_.randrange(4))) + "ab" * random_.randrange(60))
+        for at in random_.sample(range(len(letters)), min(3, len(letters))):
+            letters[at] = random_.choice("\0aé")
+        texts.append((i, "".join(letters)))
+    assert sum(r[1] for r in check_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), texts).values()) > 5000
+
+
+def test_removed_bytes_are_those_of_earlier_strings(docs, none):
+    got = check_repeats(docs, TEXTS)
     assert got[None][1] == 0
     assert repeats.remove_repeats(none).count() == 0
 
