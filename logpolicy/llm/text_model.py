@@ -1,20 +1,22 @@
 """Scoring texts by prediction by partial matching over bytes.
 
-The model is a trie of byte contexts. Each byte is predicted from the longest known
-context of up to ``ORDER`` bytes; a byte that was never seen there costs an escape to
-the next shorter one, where the bytes that the longer context could have offered are
-left out. Contexts reach back to the blank before the word, so a word's code length is
-the same wherever it stands, and every distinct word of a block of documents is scored once.
-
-Counts come from all training documents. A transition enters the trie if it makes up at
-least one in ``TRANSITIONS`` of all training bytes, so each order has at most that many
-and the trie can be held by every task.
+Each byte is predicted from the longest known context of up to ``ORDER`` bytes; a byte
+that was never seen there costs an escape to the next shorter one, where the bytes that
+the longer context could have offered are left out. Contexts reach back to the blank
+before the word, so a word's code length is the same wherever it stands, and every
+distinct word of a block of documents is scored once.
+
+Counts come from all training documents, and every transition counts, however rare. The
+table of transitions is ordered by context, nearest byte first, and cut into ranges, so
+that a range holds nearly all it needs at every length. Blocks send their distinct
+transitions to the ranges and get the chances back. Only the few contexts that a cut
+runs through are summed beforehand and sent to all.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,30 +27,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpolicy.llm.documents import column_hash_share, read_text_table, written
-from logpolicy.llm.shingles import FOLD, word_hashes
+from logpolicy.llm.shingles import FOLD, mix, word_hashes
 
 ORDER = 7
-TRANSITIONS = 1 << 19
+#: The nearest bytes of a context by their number, as the highest digits of a transition; and the same with the byte that follows.
+CONTEXT = [np.uint64((1 << 64) - (1 << 64 - 8 * k)) for k in range(ORDER + 1)]
+TRANSITION = [c | np.uint64(0xFF) for c in CONTEXT]
 #: Bytes of text whose distinct words are handled together.
 BLOCK_BYTES = 8_000_000
 #: Stands for the end of a document; no word holds it.
 END = b"\n"
+#: Transitions of each block that help to place the cuts.
+SAMPLE = 256
 
 
-def _transitions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word and the blank after it, with the ``ORDER`` bytes before as higher digits; and the word it belongs to.
+def _transitions(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each piece and the blank after it, below the ``ORDER`` bytes before it, nearest highest; and the piece it belongs to.
 
-    The blank before a word is its first context; bytes before that blank are zero.
+    A blank before the piece is its first context; bytes before that blank are zero.
     """
-    data = np.frombuffer(b"".join(b"\0" * (ORDER - 1) + b" " + w + b" " for w in words), np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 1 for w in words])
-    starts = np.cumsum(sizes + ORDER) - sizes
-    word = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
-    out = data[at]
+    data = np.frombuffer(b"".join(b"\0" * (ORDER - 1) + b" " + p + b" " for p in pieces), np.uint8)
+    sizes = np.array([len(p) + 1 for p in pieces], np.int64)
+    inside = np.ones(len(data), bool)
+    inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
+    out = data[ORDER:].astype(np.uint64)
     for back in range(1, ORDER + 1):
-        out |= data[at - back] << np.uint64(8 * back)
-    return out, word
+        out |= data[ORDER - back:-back].astype(np.uint64) << np.uint64(64 - 8 * back)
+    return out[inside[ORDER:]], np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,75 +63,65 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return place, keys[place] == wanted
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Contexts of one length: their transitions, and sums over them."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray  # of all bytes after each context, of those without a transition of their own too
-    rest: np.ndarray  # the part of the total that has no transition
-    kinds: np.ndarray
-    shorter: np.ndarray  # how often the next shorter context is followed by the bytes known here
-
-
-class ByteTrie:
-    """Context counts by length; ``levels[k]`` maps transitions after k bytes, packed as in ``_transitions``, to counts."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.levels: list[_Level] = []
-        for length, (keys, counts) in enumerate(levels):
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order].astype(float)
-            contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
-            add = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-            shorter, kept = np.zeros(len(keys)), add(counts)
-            totals = kept
-            if length:
-                below = self.levels[-1]
-                # A context occurs as often as its last byte follows the others, and a first blank as often as a last one.
-                (blanks,), (some,) = _find(self.levels[0].keys, np.array([32], np.uint64))
-                place, known = _find(below.keys, contexts)
-                occurs = np.where(known, below.counts[place], 0) if len(below.keys) else np.zeros(len(contexts))
-                first_blank = self.levels[0].counts[blanks] if some else 0
-                totals = np.maximum(kept, np.where(contexts & np.uint64(0xFF) == 32, first_blank, occurs))
-                place, known = _find(below.keys, keys & np.uint64((1 << 8 * length) - 1))
-                shorter = np.where(known, below.counts[place], 0) if len(below.keys) else shorter
-            self.levels.append(_Level(keys, counts, contexts, totals, totals - kept, np.diff(np.append(first, len(keys))), add(shorter)))
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the blank after it."""
-        if not words:
-            return np.zeros(0)
-        wanted, word = _transitions(words)
-        wanted, back = np.unique(wanted, return_inverse=True)
-        return np.bincount(word, self.predict(wanted)[back], len(words))
-
-    def predict(self, wanted: np.ndarray) -> np.ndarray:
-        """The log10 probability of each transition's last byte after the others."""
-        logs = np.zeros(len(wanted))
-        left = np.arange(len(wanted))
-        out_count, out_kinds = np.zeros(len(wanted)), np.zeros(len(wanted))
-        for length in range(ORDER, -1, -1):
-            level, keys = self.levels[length], wanted[left] & np.uint64((1 << 8 * (length + 1)) - 1)
-            context, seen = _find(level.contexts, keys >> np.uint64(8))
-            if not seen.any():
-                continue
-            place, hit = _find(level.keys, keys)
-            total = np.where(seen, level.totals[context] - out_count[left], 0)
-            kinds = np.where(seen, level.kinds[context] - out_kinds[left], 0)
-            hit &= seen
-            # Half an occurrence of each known byte goes to the escape, beside the bytes without a transition.
-            logs[left[hit]] += np.log10((level.counts[place[hit]] - 0.5) / total[hit])
-            free = np.where(seen, level.rest[context], 0) + kinds / 2
-            escape = seen & ~hit & (free > 0)
-            logs[left[escape]] += np.log10(free[escape] / total[escape])
-            known = left[seen]
-            out_count[known], out_kinds[known] = level.shorter[context[seen]], level.kinds[context[seen]]
-            left = left[~hit]
-        logs[left] -= np.log10(np.maximum(256 - out_kinds[left], 1))
-        return logs
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = _runs(keys)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def log_chances(wanted: np.ndarray, counts: np.ndarray, shared: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The log10 probability of the last byte of each transition in ``wanted``, which is in order and has no repeats.
+
+    ``counts`` says how often training has each. For every length, ``shared`` holds the transitions and whole counts
+    of contexts that also have transitions elsewhere.
+    """
+    logs, left = np.zeros(len(wanted)), np.arange(len(wanted))
+    out_count, out_kinds = np.zeros(len(wanted)), np.zeros(len(wanted))
+    keys, n = wanted[counts > 0], counts[counts > 0].astype(float)
+    for length in range(ORDER, -1, -1):
+        here, here_n = keys, n
+        if length:
+            keys, n = _sums(here & TRANSITION[length - 1], here_n)
+            whole, whole_n = shared[length - 1]
+            own = ~np.isin(keys & CONTEXT[length - 1], whole & CONTEXT[length - 1])
+            keys, n = _sums(np.concatenate([keys[own], whole]), np.concatenate([n[own], whole_n]))
+        if not len(here) or not len(left):
+            continue
+        first = _runs(here & CONTEXT[length])
+        context, seen = _find(here[first] & CONTEXT[length], wanted[left] & CONTEXT[length])
+        place, hit = _find(here, wanted[left] & TRANSITION[length])
+        total = np.where(seen, np.add.reduceat(here_n, first)[context] - out_count[left], 0)
+        all_kinds = np.diff(np.append(first, len(here)))
+        kinds = np.where(seen, all_kinds[context] - out_kinds[left], 0)
+        # Half an occurrence of each known byte goes to the escape.
+        logs[left[hit]] += np.log10((here_n[place[hit]] - 0.5) / total[hit])
+        escape = seen & ~hit & (kinds > 0)
+        logs[left[escape]] += np.log10(kinds[escape] / 2 / total[escape])
+        if length:
+            shorter = np.add.reduceat(n[np.searchsorted(keys, here & TRANSITION[length - 1])], first)
+            out_count[left[seen]] = shorter[context[seen]]
+        out_kinds[left[seen]] = all_kinds[context[seen]]
+        left = left[~hit]
+    logs[left] -= np.log10(np.maximum(256 - out_kinds[left], 1))
+    return logs
+
+
+def shared_contexts(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the transitions and counts of the contexts that a cut runs through."""
+    for length in range(ORDER):
+        contexts = np.unique(cuts & CONTEXT[length])
+        place, cut = _find(contexts, keys & CONTEXT[length])
+        keys, counts, place = keys[cut], counts[cut], place[cut]  # a longer context is cut only if the shorter one is
+        n = np.bincount(place << 8 | (keys & np.uint64(0xFF)).astype(np.int64), counts, 256 * len(contexts)).astype(np.int64)
+        some = np.flatnonzero(n)
+        yield length, contexts[some >> 8] | (some & 0xFF).astype(np.uint64), n[some]
 
 
 def word_blocks(docs: DataFrame, id_col: str, text_col: str, held_out_col: str) -> DataFrame:
@@ -160,24 +155,81 @@ def _words(text: str) -> list[bytes]:
     return text.encode().split(b" ")
 
 
-def fit_trie(blocks: DataFrame) -> ByteTrie:
-    """Count all training bytes after their contexts, and keep the transitions with their due share."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pieces(block: tuple) -> tuple[list[bytes], np.ndarray]:
+    """What a block scores one by one, and how often training has each."""
+    return _words(block.words), np.frombuffer(block.trained, np.int64)
+
+
+def _distinct(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct transitions in order, how often training has each, and for all in that order the piece and the place among the distinct ones."""
+    pieces, trained = _pieces(block)
+    keys, piece = _transitions(pieces)
+    order = np.argsort(keys)
+    keys, piece = keys[order], piece[order]
+    first = _runs(keys)
+    return keys[first], np.add.reduceat(trained[piece], first), piece, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Values byte by byte, all first bytes first: in order, they differ in few of them."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+
+
+def _cuts(blocks: DataFrame, parts: int) -> np.ndarray:
+    """Transitions that cut the table into about ``parts`` ranges of like size; contexts of full length stay whole."""
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                keys = np.unique(_transitions(_pieces(b)[0][::8])[0])
+                yield pd.DataFrame({"key": keys[np.argsort(mix(keys + np.uint64(b.block)))[:SAMPLE]].astype(np.int64)})
+
+    keys = np.sort(blocks.mapInPandas(sample, "key long").toPandas()["key"].to_numpy(np.int64).astype(np.uint64))  # SAMPLE rows for each block
+    return np.unique(keys[np.arange(1, parts) * len(keys) // parts] & CONTEXT[ORDER]) if len(keys) else keys
+
+
+def byte_chances(blocks: DataFrame) -> DataFrame:
+    """Log10 probabilities of each block's distinct transitions in order, as ``(block, part, logs)``."""
+    cuts = _cuts(blocks, -(-blocks.count() // 2))
+
+    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                pieces, trained = _pieces(b)
+                keys, piece = _transitions([p for p, n in zip(pieces, trained) if n] or [b""])
+                counts = trained[trained > 0][piece] if trained.any() else np.zeros(len(keys))
+                for length, keys, n in shared_contexts(keys, counts, cuts):
+                    yield pd.DataFrame({"length": length, "key": keys.astype(np.int64), "n": n})
+
+    found = blocks.mapInPandas(share, "length int, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n")).toPandas() if len(cuts) else None
+    levels = [(np.zeros(0, np.uint64), np.zeros(0)) for _ in range(ORDER)]
+    for length, rows in found.groupby("length") if found is not None else ():
+        levels[length] = rows["key"].to_numpy(np.int64).astype(np.uint64), rows["n"].to_numpy(float)
+    shared = blocks.sparkSession.sparkContext.broadcast(levels)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                keys, word = _transitions(_words(b.words))
-                keys, back = np.unique(keys, return_inverse=True)
-                n = np.bincount(back, np.frombuffer(b.trained, np.int64)[word], len(keys)).astype(np.int64)
-                yield pd.DataFrame({"key": keys[n > 0].astype(np.int64), "n": n[n > 0]})
+                keys, counts, *_ = _distinct(b)
+                ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+                spans = [(p, i, j) for p, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
+                yield pd.DataFrame({"block": b.block, "part": [p for p, *_ in spans], "keys": [_packed(keys[i:j]) for _, i, j in spans],
+                                    "trained": [_packed(counts[i:j]) for _, i, j in spans]})
+
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        part = int(group["part"].iloc[0])
+        sent = [_unpacked(k, np.uint64) for k in group["keys"]]
+        keys, counts = _sums(np.concatenate(sent), np.concatenate([_unpacked(t, np.int64) for t in group["trained"]]))
+        near = cuts[max(part - 1, 0):part + 1]
+        own = [np.isin(k & CONTEXT[length], near & CONTEXT[length]) for length, (k, _) in enumerate(shared.value)]
+        logs = log_chances(keys, counts, [(k[o], n[o]) for o, (k, n) in zip(own, shared.value)]).astype(np.float32)
+        return pd.DataFrame({"block": group["block"], "part": part, "logs": [_packed(logs[np.searchsorted(keys, k)]) for k in sent]})
 
-    longest = written(blocks.select("words", "trained").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte_contexts")
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(ORDER + 1):
-        kept = (longest.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1 if length < 7 else -1).alias("key")).agg(F.sum("n").alias("n"))
-                .where(F.col("n") * TRANSITIONS >= total).toPandas())  # at most TRANSITIONS rows
-        levels.append((kept["key"].to_numpy(np.int64).astype(np.uint64), kept["n"].to_numpy(np.int64)))
-    return ByteTrie(levels)
+    return (blocks.mapInPandas(send, "block long, part long, keys binary, trained binary")
+            .groupBy("part").applyInPandas(answer, "block long, part long, logs binary"))
 
 
 def training_counts(blocks: DataFrame) -> DataFrame:
@@ -208,18 +260,18 @@ def training_counts(blocks: DataFrame) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out") -> DataFrame:
-    """Score every document by the byte trie and by plain word counts, both learned from the documents not held out.
+    """Score every document by the byte model and by plain word counts, both learned from the documents not held out.
 
     Columns: the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``, ``base_score`` (word
     counts with one added to each) and ``score``; scores are log10 probabilities. Null and empty texts hold the end only.
     With nothing to learn from, every byte costs the same.
     """
     blocks = written(word_blocks(docs, id_col, text_col, held_out_col), "word_blocks")
-    trie = docs.sparkSession.sparkContext.broadcast(fit_trie(blocks))
     counts = written(training_counts(blocks), "word_counts")
     sums = counts.agg(F.sum("distinct"), F.sum("total")).first()
     distinct, total = sums[0] or 0, sums[1] or 0
     answers = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("answers"))
+    chances = byte_chances(blocks).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "logs"))).alias("chances"))
     parts = -(-blocks.count() // 4) or 1
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,14 +282,16 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seen = np.zeros(len(words), np.int64)
                 for a in b.answers:
                     seen[part == a["part"]] = np.frombuffer(a["counts"], np.int64)
+                *_, piece, place = _distinct(b)
+                logs = np.bincount(piece, np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances])[place], len(words))
                 codes = np.frombuffer(b.codes, np.uint32)
                 doc = np.repeat(np.arange(len(b.ids)), b.sizes)
                 add = lambda values: np.bincount(doc, values[codes], len(b.ids))
                 yield pd.DataFrame({"id": pd.array(b.ids, "Int64"), "held_out": b.held_out, "n_tokens": b.sizes, "n_known": add((seen > 0).astype(float)).astype(np.int64),
-                                    "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": add(trie.value.score(words))})
+                                    "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": add(logs)})
 
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("trained").join(answers, "block").mapInPandas(score, schema).withColumnRenamed("id", id_col)
+    return blocks.join(answers, "block").join(chances, "block").mapInPandas(score, schema).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

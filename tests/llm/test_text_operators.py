@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -154,18 +155,59 @@ def test_word_counts_and_byte_model(docs, none):
     assert text_model.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
 
 
+NONE_SHARED = [(np.zeros(0, np.uint64), np.zeros(0))] * text_model.ORDER
+
+
+def byte_scorer(train):
+    """The log10 probability of a piece and the blank after it, from plain dictionaries of what follows each context."""
+    follows = {}
+    padded = lambda piece: b"\0" * 6 + b" " + piece + b" "
+    for piece, times in Counter(train).items():
+        data = padded(piece)
+        for at in range(7, len(data)):
+            for k in range(8):
+                own = follows.setdefault(data[at - k:at], {})
+                own[data[at]] = own.get(data[at], 0) + times
+
+    def score(piece):
+        data, logs = padded(piece), 0
+        for at in range(7, len(data)):
+            out = set()
+            for k in range(7, -1, -1):
+                seen = follows.get(data[at - k:at], {})
+                new = {b: n for b, n in seen.items() if b not in out}
+                if data[at] in new:
+                    logs += np.log10((new[data[at]] - 0.5) / sum(new.values()))
+                    break
+                logs += np.log10(len(new) / 2 / sum(new.values())) if new else 0
+                out |= set(seen)
+            else:
+                logs -= np.log10(256 - len(out))
+        return logs
+
+    return score
+
+
 def test_byte_model_is_a_distribution():
-    grams, word = text_model._transitions([b"aba", b"abc", b"b"])
-    keys, counts = np.unique(grams, return_counts=True)
-    levels = []
-    for k in range(text_model.ORDER + 1):
-        short, back = np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
-        levels.append((short, np.bincount(back, counts).astype(np.int64)))
-    trie = text_model.ByteTrie(levels)
+    keys, counts = np.unique(text_model._transitions([b"aba", b"abc", b"b"])[0], return_counts=True)
     # From the start of a word, the chances of all first bytes add up to one.
-    first, _ = text_model._transitions([bytes([b]) for b in range(256) if b != 32])
-    assert trie.score([b"aba"])[0] > trie.score([b"abz"])[0] > trie.score([b"zzz"])[0]
-    assert abs(sum(10 ** trie.predict(np.append(first[::2], np.uint64(32 << 8 | 32)))) - 1) < 1e-9
+    first = np.sort(text_model._transitions([bytes([b]) for b in range(256)])[0][::2])
+    wanted = np.union1d(keys, first)
+    n = np.zeros(len(wanted), int)
+    n[np.searchsorted(wanted, keys)] = counts
+    logs = text_model.log_chances(wanted, n, NONE_SHARED)
+    assert abs(sum(10 ** logs[np.searchsorted(wanted, first)]) - 1) < 1e-9
+
+
+def test_byte_model_keeps_rare_transitions_in_every_range(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "BLOCK_BYTES", 9000)
+    # Rare words beside 600,000 bytes of common ones, made up for the test.
+    texts = [prose(i, 300) for i in range(40)] + ["zyxwvuq", "bon dan " * 75_000, "zyxwvup"]
+    docs = spark.createDataFrame([(i, t, i % 7 == 0 or i == 42) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(3)
+    words = lambda i: [*texts[i].encode().split(), b"\n"]
+    score = byte_scorer([w for i in range(len(texts)) if i % 7 and i != 42 for w in words(i)])
+    for r in text_model.score_texts(docs).collect():
+        assert r.score == pytest.approx(sum(map(score, words(r.doc_id))), rel=1e-6)
 
 
 @pytest.mark.parametrize("max_set", [1000, 0])
