@@ -2,9 +2,8 @@
 
 Each byte is predicted from the longest known context of up to ``ORDER`` bytes; a byte
 that was never seen there costs an escape to the next shorter one, where the bytes that
-the longer context could have offered are left out. Contexts reach back to the blank
-before the word, so a word's code length is the same wherever it stands, and every
-distinct word of a block of documents is scored once.
+the longer context could have offered are left out. Contexts run on across blanks
+through the whole document, so the order of words counts.
 
 Counts come from all training documents, and every transition counts, however rare. The
 table of transitions is ordered by context, nearest byte first, and cut into ranges, so
@@ -155,19 +154,21 @@ def _words(text: str) -> list[bytes]:
     return text.encode().split(b" ")
 
 
-def _pieces(block: tuple) -> tuple[list[bytes], np.ndarray]:
-    """What a block scores one by one, and how often training has each."""
-    return _words(block.words), np.frombuffer(block.trained, np.int64)
+def _texts(block: tuple) -> tuple[list[bytes], np.ndarray]:
+    """The block's documents, with one blank between words, and how often training has each."""
+    words = pa.array(block.words.split(" "), pa.large_string()).take(pa.array(np.frombuffer(block.codes, np.uint32)))
+    texts = pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *block.sizes]).astype(np.int32), words), pa.scalar(" ", pa.large_string()))
+    return [t.encode() for t in texts.to_pylist()], 1 - np.array(block.held_out, np.int64)
 
 
 def _distinct(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct transitions in order, how often training has each, and for all in that order the piece and the place among the distinct ones."""
-    pieces, trained = _pieces(block)
-    keys, piece = _transitions(pieces)
+    """The block's distinct transitions in order, how often training has each, and for all in that order the document and the place among the distinct ones."""
+    texts, trained = _texts(block)
+    keys, doc = _transitions(texts)
     order = np.argsort(keys)
-    keys, piece = keys[order], piece[order]
+    keys, doc = keys[order], doc[order]
     first = _runs(keys)
-    return keys[first], np.add.reduceat(trained[piece], first), piece, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    return keys[first], np.add.reduceat(trained[doc], first), doc, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -184,7 +185,7 @@ def _cuts(blocks: DataFrame, parts: int) -> np.ndarray:
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                keys = np.unique(_transitions(_pieces(b)[0][::8])[0])
+                keys = np.unique(_transitions(_texts(b)[0][::8])[0])
                 yield pd.DataFrame({"key": keys[np.argsort(mix(keys + np.uint64(b.block)))[:SAMPLE]].astype(np.int64)})
 
     keys = np.sort(blocks.mapInPandas(sample, "key long").toPandas()["key"].to_numpy(np.int64).astype(np.uint64))  # SAMPLE rows for each block
@@ -198,9 +199,9 @@ def byte_chances(blocks: DataFrame) -> DataFrame:
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                pieces, trained = _pieces(b)
-                keys, piece = _transitions([p for p, n in zip(pieces, trained) if n] or [b""])
-                counts = trained[trained > 0][piece] if trained.any() else np.zeros(len(keys))
+                texts, trained = _texts(b)
+                keys, doc = _transitions([t for t, n in zip(texts, trained) if n] or [b""])
+                counts = trained[trained > 0][doc] if trained.any() else np.zeros(len(keys))
                 for length, keys, n in shared_contexts(keys, counts, cuts):
                     yield pd.DataFrame({"length": length, "key": keys.astype(np.int64), "n": n})
 
@@ -282,13 +283,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seen = np.zeros(len(words), np.int64)
                 for a in b.answers:
                     seen[part == a["part"]] = np.frombuffer(a["counts"], np.int64)
-                *_, piece, place = _distinct(b)
-                logs = np.bincount(piece, np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances])[place], len(words))
+                *_, owner, place = _distinct(b)
+                logs = np.bincount(owner, np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances])[place], len(b.ids))
                 codes = np.frombuffer(b.codes, np.uint32)
                 doc = np.repeat(np.arange(len(b.ids)), b.sizes)
                 add = lambda values: np.bincount(doc, values[codes], len(b.ids))
                 yield pd.DataFrame({"id": pd.array(b.ids, "Int64"), "held_out": b.held_out, "n_tokens": b.sizes, "n_known": add((seen > 0).astype(float)).astype(np.int64),
-                                    "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": add(logs)})
+                                    "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": logs})
 
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.join(answers, "block").join(chances, "block").mapInPandas(score, schema).withColumnRenamed("id", id_col)

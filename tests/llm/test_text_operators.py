@@ -202,12 +202,14 @@ def test_byte_model_is_a_distribution():
 def test_byte_model_keeps_rare_transitions_in_every_range(spark, monkeypatch):
     monkeypatch.setattr(text_model, "BLOCK_BYTES", 9000)
     # Rare words beside 600,000 bytes of common ones, made up for the test.
-    texts = [prose(i, 300) for i in range(40)] + ["zyxwvuq", "bon dan " * 75_000, "zyxwvup"]
-    docs = spark.createDataFrame([(i, t, i % 7 == 0 or i == 42) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(3)
-    words = lambda i: [*texts[i].encode().split(), b"\n"]
-    score = byte_scorer([w for i in range(len(texts)) if i % 7 and i != 42 for w in words(i)])
-    for r in text_model.score_texts(docs).collect():
-        assert r.score == pytest.approx(sum(map(score, words(r.doc_id))), rel=1e-6)
+    texts = [prose(i, 300) for i in range(40)] + ["zyxwvuq", "bon dan " * 75_000, "zyxwvup", " ".join(sorted(prose(1, 300).split()))]
+    docs = spark.createDataFrame([(i, t, i % 7 == 0 or i in (42, 43)) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").repartition(3)
+    whole = lambda i: b" ".join([*texts[i].encode().split(), b"\n"])
+    score = byte_scorer([whole(i) for i in range(len(texts)) if i % 7 and i not in (42, 43)])
+    found = {r.doc_id: r.score for r in text_model.score_texts(docs).collect()}
+    assert found == {i: pytest.approx(score(whole(i)), rel=1e-6) for i in found}
+    # The same words in another order are less likely.
+    assert found[43] < found[1] - 10
 
 
 @pytest.mark.parametrize("max_set", [1000, 0])
