@@ -51,7 +51,10 @@ def _transitions(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
     out = data[ORDER:].astype(np.uint64)
     for back in range(1, ORDER + 1):
-        out |= data[ORDER - back:-back].astype(np.uint64) << np.uint64(64 - 8 * back)
+        digit = data[ORDER - back:-back].astype(np.uint64)
+        digit <<= np.uint64(64 - 8 * back)
+        out |= digit
+    del digit
     return out[inside[ORDER:]], np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
 
 
@@ -161,14 +164,25 @@ def _texts(block: tuple) -> tuple[list[bytes], np.ndarray]:
     return [t.encode() for t in texts.to_pylist()], 1 - np.array(block.held_out, np.int64)
 
 
-def _distinct(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct transitions in order, how often training has each, and for all in that order the document and the place among the distinct ones."""
+def _distinct(block: tuple) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The block's distinct transitions in order, and how often training has each; for all, the document and the place among the distinct ones.
+
+    They come in a few ranges, one after the other, so that only one is sorted at a time.
+    """
     texts, trained = _texts(block)
-    keys, doc = _transitions(texts)
-    order = np.argsort(keys)
-    keys, doc = keys[order], doc[order]
-    first = _runs(keys)
-    return keys[first], np.add.reduceat(trained[doc], first), doc, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    all_keys, all_docs = _transitions(texts)
+    some = np.sort(all_keys[::997])
+    edges = np.unique(some[[len(some) // 4, len(some) // 2, 3 * len(some) // 4]])
+    for n in range(len(edges) + 1):
+        inside = all_keys >= edges[n - 1] if n else np.ones(len(all_keys), bool)
+        if n < len(edges):
+            inside &= all_keys < edges[n]
+        keys, doc = all_keys[inside], all_docs[inside]
+        if len(keys):
+            order = np.argsort(keys)
+            keys, doc = keys[order], doc[order]
+            first = _runs(keys)
+            yield keys[first], np.add.reduceat(trained[doc], first), doc, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -200,10 +214,11 @@ def byte_chances(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for b in batch.itertuples():
                 texts, trained = _texts(b)
-                keys, doc = _transitions([t for t, n in zip(texts, trained) if n] or [b""])
-                counts = trained[trained > 0][doc] if trained.any() else np.zeros(len(keys))
-                for length, keys, n in shared_contexts(keys, counts, cuts):
-                    yield pd.DataFrame({"length": length, "key": keys.astype(np.int64), "n": n})
+                learned = [t for t, n in zip(texts, trained) if n]
+                for at in range(0, len(learned), 500):
+                    keys, _ = _transitions(learned[at:at + 500])
+                    for length, keys, n in shared_contexts(keys, np.ones(len(keys), np.int8), cuts):
+                        yield pd.DataFrame({"length": length, "key": keys.astype(np.int64), "n": n})
 
     found = blocks.mapInPandas(share, "length int, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n")).toPandas() if len(cuts) else None
     levels = [(np.zeros(0, np.uint64), np.zeros(0)) for _ in range(ORDER)]
@@ -214,7 +229,7 @@ def byte_chances(blocks: DataFrame) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                keys, counts, *_ = _distinct(b)
+                keys, counts = map(np.concatenate, zip(*((k, n) for k, n, *_ in _distinct(b))))
                 ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
                 spans = [(p, i, j) for p, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
                 yield pd.DataFrame({"block": b.block, "part": [p for p, *_ in spans], "keys": [_packed(keys[i:j]) for _, i, j in spans],
@@ -283,8 +298,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seen = np.zeros(len(words), np.int64)
                 for a in b.answers:
                     seen[part == a["part"]] = np.frombuffer(a["counts"], np.int64)
-                *_, owner, place = _distinct(b)
-                logs = np.bincount(owner, np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances])[place], len(b.ids))
+                chances, logs = np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances]), np.zeros(len(b.ids))
+                for keys, _, owner, place in _distinct(b):
+                    logs += np.bincount(owner, chances[place], len(b.ids))
+                    chances = chances[len(keys):]
                 codes = np.frombuffer(b.codes, np.uint32)
                 doc = np.repeat(np.arange(len(b.ids)), b.sizes)
                 add = lambda values: np.bincount(doc, values[codes], len(b.ids))
