@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def column_hash_share(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
+def blocks_of(sizes: Sequence[int], limit: int) -> Iterator[slice]:
+    """Consecutive rows as slices of at most about ``limit`` bytes, given each row's size; a larger row stands alone."""
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if i > start and held + size > limit:
+            yield slice(start, i)
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
