@@ -39,7 +39,7 @@ _BLOCK_BYTES = 4_000_000
 
 def word_runs(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Where each text's words begin (with the end of the last), and for each length of run its start words and buckets."""
-    parts = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), _BETWEEN_WORDS)
+    parts = pc.split_pattern_regex(pc.ascii_lower(texts.fill_null("")), _BETWEEN_WORDS)
     pieces = pc.list_flatten(parts)
     filled = pc.greater(pc.binary_length(pieces), 0)
     coded = pieces.filter(filled).dictionary_encode()

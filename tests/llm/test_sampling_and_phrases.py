@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from logpolicy.llm import collocations, importance_resampling, quality
@@ -47,6 +48,13 @@ def test_documents_are_drawn_by_their_likeness_to_the_target(spark, docs):
     assert importance_resampling.resample(docs, target.limit(0)).count() == len(rows)
 
 
+def test_a_slice_of_texts_gives_its_own_words():
+    texts = pa.array(["Über uns", None, "zwei Wörter", "", "ein Maß"])
+    bounds, runs = importance_resampling.word_runs(texts.slice(2))
+    assert bounds.tolist() == [0, 2, 2, 4]
+    assert sorted(b for _, found in runs for b in found.tolist()) == sorted(word_buckets("zwei Wörter")[1] + word_buckets("ein Maß")[1])
+
+
 def brute_phrases(rows, least, reported):
     counts, totals, out = defaultdict(Counter), Counter(), []
     for lang, text in rows:
