@@ -34,7 +34,7 @@ MOSTLY_LONGER = 80
 REPORTED = 2000
 UNKNOWN = "und"
 
-_BLOCK_BYTES = 4_000_000
+_BLOCK_CHARS = 2_000_000
 #: Bits of the largest bitmap; with more frequent fingerprints it sorts out fewer phrases, and the counts stay exact.
 _MOST_BITS = 28
 _BLANK, _BREAK = 32, 10
@@ -44,7 +44,7 @@ _FOLD = bytes(_BLANK if b == 9 else _BREAK if b in b".,;:!?\n\x0b\x0c\r" else b
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    return np.multiply.accumulate(out, out=out)
 
 
 @dataclass
@@ -74,17 +74,19 @@ class Phrases:
         return first[self.piece[first] == self.piece[first + words - 1]]
 
     @cached_property
-    def _prefix(self) -> tuple[np.ndarray, np.ndarray]:
+    def _prefix(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sums of the polynomial before and after each word, and the factor that moves a word to the front."""
         n = len(self.bytes)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[self.bytes] * _powers(int(BASE), n), dtype=np.uint64)])
-        return sums, _powers(pow(int(BASE), -1, 2**64), n)
+        terms = BYTES[self.bytes]
+        terms *= _powers(int(BASE), n)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, out=terms)])
+        return sums[self.starts], sums[self.ends], _powers(pow(int(BASE), -1, 2**64), n)[self.starts]
 
     def fingerprints(self, first: np.ndarray, words: int) -> np.ndarray:
         """Hashes of language and text of the phrases that begin at ``first``."""
-        sums, shift = self._prefix
-        begin = self.starts[first]
+        before, after, shift = self._prefix
         salt = int.from_bytes(self.lang.encode()[:64], "little") % (2**64 - 59)
-        return mix((sums[self.ends[first + words - 1]] - sums[begin]) * shift[begin] + mix(np.array([salt], np.uint64)))
+        return mix((after[first + words - 1] - before[first]) * shift[first] + mix(np.array([salt], np.uint64)))
 
     @cached_property
     def numbers(self) -> np.ndarray:
@@ -109,9 +111,8 @@ class Phrases:
 def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[Phrases]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            data = [t.encode() for t in texts]
-            for rows in blocks_of([len(t) for t in data], _BLOCK_BYTES):
-                yield Phrases(data[rows], lang)
+            for rows in blocks_of([len(t) for t in texts], _BLOCK_CHARS):
+                yield Phrases([t.encode() for t in texts.iloc[rows]], lang)
 
 
 def frequent_bitmap(texts: DataFrame, least: int = LEAST_COUNT, most_bits: int = _MOST_BITS) -> np.ndarray:

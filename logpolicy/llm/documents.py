@@ -28,7 +28,7 @@ def column_hash_share(key: Column, parts: int) -> Column:
 
 
 def blocks_of(sizes: Sequence[int], limit: int) -> Iterator[slice]:
-    """Consecutive rows as slices of at most about ``limit`` bytes, given each row's size; a larger row stands alone."""
+    """Consecutive rows as slices whose sizes add up to at most ``limit``; a larger row stands alone."""
     start = held = 0
     for i, size in enumerate(sizes):
         if i > start and held + size > limit:
