@@ -85,22 +85,23 @@ def logged_totals(logged: DataFrame) -> DataFrame:
     return logged.groupBy("split").agg(F.count(F.lit(1)).alias("total_N"))
 
 
-def policy_report(weighted: DataFrame, logged: DataFrame) -> DataFrame:
+def policy_report(weighted: DataFrame, logged: DataFrame, whole_log: tuple[str, ...] = ()) -> DataFrame:
     """One row per run with a match: the uniform or logged-propensity IPS report.
 
     ``avg_loss_only_matched`` is the inverse-propensity estimate over the whole
     log (sum of weighted costs over N); ``avg_loss_ips`` is the mean over
-    matched decisions only.
+    matched decisions only. Each column of ``whole_log`` is added up and divided by N as well.
     """
     per_run = (weighted.groupBy("n", "pred_type", "split").agg(
         F.count(F.lit(1)).alias("total_user"),
         F.avg("weighted_cost").alias("avg_loss_ips"),
         F.avg("cost").alias("avg_loss_0"),
-        F.sum("weighted_cost").alias("_wsum")))
+        F.sum("weighted_cost").alias("_wsum"), *[F.sum(c).alias(c) for c in whole_log]))
     return (per_run.join(F.broadcast(logged_totals(logged)), "split")
             .select("n", "pred_type", "total_user", "avg_loss_ips", "avg_loss_0", "total_N",
                     F.try_divide(F.col("_wsum"), F.col("total_N")).alias("avg_loss_only_matched"),
-                    F.try_divide(F.col("total_user"), F.col("total_N")).alias("match_rate")))
+                    F.try_divide(F.col("total_user"), F.col("total_N")).alias("match_rate"),
+                    *[F.try_divide(F.col(c), F.col("total_N")).alias(c) for c in whole_log]))
 
 
 def loss_by_period(weighted: DataFrame, date_col: str = "decision_date") -> DataFrame:

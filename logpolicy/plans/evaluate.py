@@ -51,6 +51,12 @@ def evaluate_runs(preds: DataFrame, logged: DataFrame, propensity: str = "unifor
     return policy_report(weighted, logged)
 
 
+def report_both_ways(preds: DataFrame, logged: DataFrame) -> DataFrame:
+    """The uniform report of every run, with ``ips_logged``, the whole-log estimate weighted by logged propensities."""
+    matched = ips_weight(match_predictions(preds, logged, ("prob",)), K)
+    return policy_report(matched.withColumn("ips_logged", F.col("cost") / F.col("prob")), logged, ("ips_logged",))
+
+
 def parsed_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Prediction lines that carry a whole-number position and id."""
     return parse_predictions(read_table(spark, root, "predictions")).select(
@@ -128,9 +134,7 @@ def fixed_rule_report(spark: SparkSession, root: str) -> DataFrame:
     logged = logged_side(spark, root)
     preds = logged.select(F.lit(0).alias("n"), F.col("split").alias("pred_type"), "decision_id",
                           F.when(F.col("segment") == "female", 0).when(F.col("segment") == "male", 2).alias("action_index"))
-    uniform = evaluate_runs(preds, logged)
-    ips_logged = evaluate_runs(preds, logged, "logged").select("n", "pred_type", F.col("avg_loss_only_matched").alias("ips_logged"))
-    return uniform.join(ips_logged, ["n", "pred_type"]).select(*REPORT_COLUMNS, "ips_logged")
+    return report_both_ways(preds, logged).select(*REPORT_COLUMNS, "ips_logged")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

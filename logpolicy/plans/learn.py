@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpolicy.operators.candidates import action_statistics, expand_candidates
-from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best, tag_run
+from logpolicy.operators.candidates import action_statistics, action_to_index, expand_candidates, outcome_to_cost
+from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best, parse_predictions
 from logpolicy.operators.features import feature_rows, hashed_rows, limit_features
 from logpolicy.operators.learn import (KEY, LIMITS, candidate_costs, dr_costs, id_blocks,
                                        progressive_table_predictions, score_table_policy, table_cost_model,
                                        table_policy)
-from logpolicy.operators.linear import featurize, fit_dr_scorer, predict_cheapest
+from logpolicy.operators.linear import LinearPolicies, fit_policies, log_sums
+from logpolicy.operators.prepare import union_segments
 from logpolicy.plans.common import HOLDOUT_CTES, TRAIN_CTES, holdout_clean, training_clean, write_table
 from logpolicy.plans.examples import SYMMETRIC_CANDIDATE_ROWS_SQL
-from logpolicy.plans.evaluate import evaluate_runs, logged_side, logged_side_of
+from logpolicy.plans.evaluate import evaluate_runs, logged_side_of, report_both_ways
 from logpolicy.session import job_dir
 from logpolicy.sources.policy_store import policy_store
-from logpolicy.sources.predictions import write_predictions
+from logpolicy.sources.predictions import read_predictions, write_predictions
 
 
 def limited_features(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +111,6 @@ def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
     preds = _score_sets(train, hold, policy).unionByName(
         progressive_table_predictions(train).select("n", "pred_type", "decision_id", "action_index"))
     write_predictions(preds, f"{out}/runs")
-    from logpolicy.sources.predictions import read_predictions
-    from logpolicy.operators.evaluate import parse_predictions
     runs = parse_predictions(read_predictions(spark, f"{out}/runs"))
     report = mark_best(write_table(evaluate_runs(runs, logged_side_of(train, hold, False)), f"{out}/report_runs"))
     return write_table(report.select(*REPORT_COLUMNS, "best"), f"{out}/report")
@@ -121,75 +119,73 @@ def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
 # --- the linear learner ------------------------------------------------------
 
 LINEAR_LIMIT = 2
+BLOCKS = 10
+LEARNED_COLUMNS = ["decision_id", "outcome", "action", "segment", "balance", "size_a", "size_b", "price", "logged_at"]
 
 
-def _linear_candidates(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out candidates, written once for the vectors of every limit."""
-    out = job_dir(spark, "linear_inputs")
-    train = training_clean(spark, root)
-    stats = action_statistics(train)
-    cands = write_table(expand_candidates(train, stats, symmetric=True), f"{out}/train")
-    hold = write_table(expand_candidates(holdout_clean(spark, root), stats, symmetric=True), f"{out}/holdout")
-    return cands, hold
+def _blocked_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The cleaned training log cut into blocks by id, written once for fits and predictions."""
+    return write_table(id_blocks(training_clean(spark, root).select(*LEARNED_COLUMNS), BLOCKS), f"{out}/train")
 
 
 def train_linear_policy(spark: SparkSession, root: str, n: int = LINEAR_LIMIT) -> DataFrame:
     """Fit the doubly robust linear policy, save it, reload it and pick an action for each held-out decision."""
     out = job_dir(spark, "train_linear_policy")
-    train, hold = _linear_candidates(spark, root)
-    train_vec, hold_vec = write_table(featurize(train, n), f"{out}/train_vectors"), featurize(hold, n)
-    _, scorer = fit_dr_scorer(train_vec)
-    scorer.write().overwrite().save(f"{out}/scorer")
-    spark.createDataFrame([(f'{{"learner": "linear", "n": {n}, "bits": 18, "terms": ["si", "ai", "ss", "aa", "sai"]}}',)],
-                          "settings string").coalesce(1).write.mode("overwrite").text(f"{out}/settings")
-    reloaded = LinearRegressionModel.load(f"{out}/scorer")
-    return predict_cheapest(reloaded, hold_vec)
-
-
-def progressive_linear(train_vec: DataFrame, blocks: int, max_iter: int) -> DataFrame:
-    """Progressive predictions: block b is scored by a policy fitted on blocks below b; block 0 picks 0."""
-    ranked = id_blocks(train_vec.select("decision_id").distinct(), blocks)
-    vec = write_table(train_vec.join(ranked, "decision_id"), f"{job_dir(train_vec.sparkSession, 'progressive_linear')}/v")
-    parts = [vec.filter(F.col("block") == 0).select("decision_id").distinct()
-             .select("decision_id", F.lit(0).alias("action_index"), F.lit(0).alias("block"))]
-    for b in range(1, blocks):
-        _, scorer = fit_dr_scorer(vec.filter(F.col("block") < b), max_iter)
-        parts.append(predict_cheapest(scorer, vec.filter(F.col("block") == b)).withColumn("block", F.lit(b)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def progressive_linear_predictions(spark: SparkSession, root: str, blocks: int = 4, n: int = LINEAR_LIMIT) -> DataFrame:
-    """Progressive ``train`` predictions of the linear learner at limit 2."""
-    train, _ = _linear_candidates(spark, root)
-    return (progressive_linear(featurize(train, n), blocks, 20)
-            .select(F.lit(n).alias("n"), F.lit("train").alias("pred_type"), "decision_id", "block", "action_index"))
-
-
-def sweep_feature_limits(spark: SparkSession, root: str, limits: tuple[int, ...] = LIMITS, blocks: int = 3,
-                         max_iter: int = 15) -> DataFrame:
-    """The feature-limit experiment with the linear learner: three prediction sets per limit, reported and ranked."""
-    out = job_dir(spark, "sweep_feature_limits")
-    train, hold = _linear_candidates(spark, root)
-    preds = []
-    for n in limits:
-        train_vec, hold_vec = write_table(featurize(train, n), f"{out}/vectors/n={n}"), featurize(hold, n)
-        _, scorer = fit_dr_scorer(train_vec, max_iter)
-        scorer.write().overwrite().save(f"{out}/policies/n={n}")
-        scorer = LinearRegressionModel.load(f"{out}/policies/n={n}")
-        sets = {"train_as_test": predict_cheapest(scorer, train_vec), "test": predict_cheapest(scorer, hold_vec),
-                "train": progressive_linear(train_vec, blocks, max_iter)}
-        preds += [tag_run(df.select("decision_id", "action_index"), n, name) for name, df in sets.items()]
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    write_predictions(allp, f"{out}/runs")
-    from logpolicy.sources.predictions import read_predictions
-    from logpolicy.operators.evaluate import parse_predictions
-    report = evaluate_runs(parse_predictions(read_predictions(spark, f"{out}/runs")), logged_side(spark, root, with_prob=False))
-    return write_table(mark_best(write_table(report, f"{out}/report_runs")).select(*REPORT_COLUMNS, "best"), f"{out}/report")
+    train = write_table(training_clean(spark, root).select(*LEARNED_COLUMNS), f"{out}/train")
+    fit_policies(log_sums(train), (n,)).save(spark, f"{out}/policy")
+    return LinearPolicies.load(spark, f"{out}/policy").predict(holdout_clean(spark, root)).select("decision_id", "action_index")
+
+
+def progressive_linear_predictions(spark: SparkSession, root: str, n: int = LINEAR_LIMIT) -> DataFrame:
+    """Progressive ``train`` predictions of the linear learner: each block is scored by a policy fitted on the blocks before it."""
+    train = _blocked_log(spark, root, job_dir(spark, "progressive_linear"))
+    preds = fit_policies(log_sums(train, blocks=BLOCKS), (n,)).predict(train, ("block",), progressive=True)
+    return preds.select("n", F.lit("train").alias("pred_type"), "decision_id", "block", "action_index")
+
+
+def progressive_quality(preds: DataFrame, stats: Column) -> DataFrame:
+    """Per block, the mean logged cost and the inverse-propensity cost of the predictions.
+
+    ``preds`` has ``block, action, outcome, action_index``; ``stats`` are the log's ``action_statistics``. Both costs are
+    null in a block without a logged action of the set.
+    """
+    logged = action_to_index(F.col("action"))
+    cost = F.when(logged.isNotNull(), outcome_to_cost(F.col("outcome")))
+    matched = F.when(logged == F.col("action_index"), cost / F.get(stats, logged)["prob"])
+    return (preds.groupBy("block").agg(F.count("*").alias("decisions"), F.count(cost).alias("total_N"), F.count(matched).alias("total_user"),
+                                       F.avg(cost).alias("logging_cost"), F.sum(matched).alias("total"))
+            .withColumn("policy_cost", F.try_divide(F.coalesce("total", F.lit(0.0)), F.col("total_N"))).drop("total"))
+
+
+def progressive_linear_quality(spark: SparkSession, root: str, n: int = LINEAR_LIMIT) -> DataFrame:
+    """Block by block, whether the linear learner beats the logging policy when it has seen only the blocks before."""
+    out = job_dir(spark, "progressive_linear_quality")
+    train = _blocked_log(spark, root, out)
+    policies = fit_policies(log_sums(train, blocks=BLOCKS), (n,))
+    preds = write_table(policies.predict(train, ("block", "action", "outcome"), progressive=True), f"{out}/predictions")
+    return progressive_quality(preds, action_statistics(train))
+
+
+def linear_sweep_report(spark: SparkSession, root: str, limits: tuple[int, ...] = LIMITS) -> DataFrame:
+    """The feature-limit experiment with the linear learner: three prediction sets per limit, reported and ranked.
+
+    One pass over the log gives the sums that all limits and all blocks are fitted from.
+    """
+    out = job_dir(spark, "linear_sweep_report")
+    train = _blocked_log(spark, root, out)
+    hold = write_table(holdout_clean(spark, root).select(*LEARNED_COLUMNS), f"{out}/holdout")
+    fit_policies(log_sums(train, blocks=BLOCKS), limits).save(spark, f"{out}/policies")
+    policies = LinearPolicies.load(spark, f"{out}/policies")
+    sets = {"train": policies.predict(train, progressive=True), "train_as_test": policies.predict(train), "test": policies.predict(hold)}
+    write_predictions(union_segments(*[df.withColumn("pred_type", F.lit(name)) for name, df in sets.items()]), f"{out}/runs")
+    runs = parse_predictions(read_predictions(spark, f"{out}/runs"))
+    report = write_table(report_both_ways(runs, logged_side_of(train, hold)), f"{out}/report_runs")
+    return write_table(mark_best(report).select(*REPORT_COLUMNS, "ips_logged", "best"), f"{out}/report")
+
+
+def sweep_feature_limits(spark: SparkSession, root: str) -> DataFrame:
+    """The linear learner's feature-limit report without the estimate by logged propensities."""
+    return linear_sweep_report(spark, root).select(*REPORT_COLUMNS, "best")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------
