@@ -104,6 +104,27 @@ def policy_report(weighted: DataFrame, logged: DataFrame, whole_log: tuple[str,
                     *[F.try_divide(F.col(c), F.col("total_N")).alias(c) for c in whole_log]))
 
 
+def uplift_intervals(matched: DataFrame, logged: DataFrame) -> DataFrame:
+    """Mean cost of each run less that of the logging policy on the same decisions, with its 95% interval.
+
+    A decision's difference is ``cost / prob - cost`` if the run picked the logged action and ``-cost`` if not, so its
+    sum and its sum of squares over the whole log follow from the matched decisions and the log's totals: no row is
+    made for a decision that a run missed. ``matched`` and ``logged`` have ``cost`` and ``prob``.
+    """
+    cost, weight = F.col("cost").cast("double"), 1 / F.col("prob")
+    gain = weight * cost - cost
+    runs = matched.groupBy("n", "pred_type", "split").agg(
+        F.count(F.lit(1)).alias("total_user"), F.sum(weight).alias("_w"), F.sum(weight * weight).alias("_w2"),
+        F.sum(gain + cost).alias("_d"), F.sum(gain * gain - cost * cost).alias("_d2"))
+    totals = logged.groupBy("split").agg(F.count(F.lit(1)).alias("total_N"), F.sum(cost).alias("_c"), F.sum(cost * cost).alias("_c2"))
+    n, total, squares = F.col("total_N"), F.col("_d") - F.col("_c"), F.col("_d2") + F.col("_c2")
+    variance = F.when(n > 1, F.greatest(squares - total * total / n, F.lit(0.0)) / F.nullif(n - 1, F.lit(0)))
+    # One row for each split.
+    return (runs.join(F.broadcast(totals), "split").withColumns({"uplift": total / n, "std_error": F.sqrt(variance / n)})
+            .select("n", "pred_type", "total_N", "total_user", "uplift", "std_error", (F.col("uplift") - 1.96 * F.col("std_error")).alias("low"),
+                    (F.col("uplift") + 1.96 * F.col("std_error")).alias("high"), (F.col("_w") * F.col("_w") / F.col("_w2")).alias("effective_N")))
+
+
 def loss_by_period(weighted: DataFrame, date_col: str = "decision_date") -> DataFrame:
     """The matched-loss metrics per run and date."""
     return matched_loss(weighted, ("n", "pred_type", date_col))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logpolicy.functions.adf_text import LABEL_PATTERN, drop_trailing_cr, relabel_costs, strip_markers
 from logpolicy.functions.numbers import trim_space
 from logpolicy.functions.tokens import FEATURE_TYPE
-from logpolicy.spec import ACTIONS
+from logpolicy.spec import ACTIONS, DEFAULT_SPEC, LogSpec
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SHARED_PATTERN = r"^shared (-?[0-9]+)\|s"
@@ -80,16 +80,8 @@ def _record_lines(text: Column) -> tuple[Column, Column]:
     return lines, F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
 
 
-def parse_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) -> DataFrame:
-    """Candidate rows of records with a ``shared ID|s`` header, one per action line.
-
-    The first line naming each action wins; actions outside the set are
-    ignored.  A leading ``X:Y:Z`` label marks the logged line.
-    """
-    lines, later = _record_lines(F.col("text"))
-    first = F.get(lines, 0)
-    did = F.regexp_extract(first, SHARED_PATTERN, 1).try_cast("bigint")
-    s_text = F.regexp_extract(first, SHARED_PATTERN + r"(.*)$", 2)
+def _candidate_structs(later: Column, actions: tuple[str, ...]) -> Column:
+    """For each action that a record's lines name, its position, label and features."""
     structs = []
     for i, a in enumerate(actions):
         line = F.get(F.filter(later, lambda x: x.contains("|i ") & (line_action(x) == a)), 0)
@@ -106,14 +98,55 @@ def parse_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) -> Dat
             parse_tokens(F.regexp_extract(line, r"\|a (.*)\|i ", 1)).alias("a"),
             F.array(F.struct(F.lit(a).alias("name"), F.lit(1.0).alias("value"))).alias("i"),
         )))
-    rows = F.filter(F.array(*structs), lambda x: x.isNotNull())
-    return (records.select("source_file", "first_line", did.alias("decision_id"),
-                           parse_tokens(s_text).alias("s"), F.explode(rows).alias("r"))
+    return F.filter(F.array(*structs), lambda x: x.isNotNull())
+
+
+def _header(text: Column) -> tuple[Column, Column]:
+    """A record's id and its shared features."""
+    first = F.get(F.split(text, "\n"), 0)
+    return (F.regexp_extract(first, SHARED_PATTERN, 1).try_cast("bigint"),
+            parse_tokens(F.regexp_extract(first, SHARED_PATTERN + r"(.*)$", 2)))
+
+
+def parse_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) -> DataFrame:
+    """Candidate rows of records with a ``shared ID|s`` header, one per action line.
+
+    The first line naming each action wins; actions outside the set are
+    ignored.  A leading ``X:Y:Z`` label marks the logged line.
+    """
+    did, shared = _header(F.col("text"))
+    rows = _candidate_structs(_record_lines(F.col("text"))[1], actions)
+    return (records.select("source_file", "first_line", did.alias("decision_id"), shared.alias("s"), F.explode(rows).alias("r"))
             .filter(F.col("decision_id").isNotNull())
             .select("source_file", "first_line", "decision_id", "r.action_index", "r.action_chosen", "r.cost",
                     "r.prob", "s", "r.a", "r.i"))
 
 
+def example_decisions(records: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """The decision behind each valid record: its context, and position, cost and probability of a usable label.
+
+    A record is named by ``source_file`` and ``first_line``, since ids may repeat. Each context column is that of the
+    first shared feature with its name, null if there is none or a number is not whole. A label is usable if its cost
+    and probability are numbers and the probability is above 0; otherwise ``logged``, ``cost`` and ``prob`` are null.
+    """
+    did, shared = _header(F.col("text"))
+    chosen = F.get(F.filter(_candidate_structs(_record_lines(F.col("text"))[1], spec.actions), lambda x: x["action_chosen"] == 1), 0)
+    rows = validate_records(records, spec.actions).where("valid").select("source_file", "first_line", did.alias("decision_id"),
+                                                                         shared.alias("s"), chosen.alias("label"))
+
+    def level(c: str) -> Column:
+        return F.get(F.filter("s", lambda f: f["name"].startswith(f"{c}_")), 0)["name"].substr(F.lit(len(c) + 2), F.lit(2**31 - 1))
+
+    def number(c: str) -> Column:
+        value = F.get(F.filter("s", lambda f: f["name"] == c), 0)["value"]
+        return F.when(value.try_cast("int") == value, value.try_cast("int"))
+
+    usable = F.col("label.cost").isNotNull() & (F.col("label.prob") > 0)
+    return rows.select("source_file", "first_line", "decision_id", *[level(c).alias(c) for c in spec.shared_categorical],
+                       *[number(c).alias(c) for c in spec.whole_numbers],
+                       *[F.when(usable, F.col(f"label.{c}")).alias(name) for c, name in (("action_index", "logged"), ("cost", "cost"), ("prob", "prob"))])
+
+
 def validate_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) -> DataFrame:
     """Shape checks of each record: header, action lines in order, at most one label, no stray lines."""
     lines, later = _record_lines(F.col("text"))

@@ -88,9 +88,12 @@ def table_policy(clean: DataFrame, limits: tuple[int, ...] = LIMITS, spec: LogSp
             .select("n", *KEY, "candidates", F.inline(scores)).select("n", *KEY, "action", "candidates", "score"))
 
 
-def pick_cheapest(scores: Column) -> Column:
-    """Position of the lowest score, a missing score counting as 0; ties go to the lowest position."""
-    return F.array_min(F.transform(scores, lambda s, i: F.struct(F.coalesce(s, F.lit(0.0)).alias("s"), i.alias("i"))))["i"]
+def pick_cheapest(scores: Column, within: float = 0.0) -> Column:
+    """Position of the lowest score, a missing score counting as 0; ties, up to ``within``, go to the lowest position."""
+    filled = F.transform(scores, lambda s: F.coalesce(s, F.lit(0.0)))
+    if not within:
+        return F.array_position(filled, F.array_min(filled)) - 1
+    return F.array_position(F.transform(filled, lambda s: s <= F.array_min(filled) + within), True) - 1
 
 
 def score_vectors(policy: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
@@ -100,12 +103,12 @@ def score_vectors(policy: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def score_table_policy(decisions: DataFrame, policy: DataFrame, limits: tuple[int, ...] = LIMITS,
-                       spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
-    """Cheapest action position per limit and decision under a frozen table policy."""
-    rows = per_limit(decisions, limits, ["decision_id"])
+                       spec: LogSpec = DEFAULT_SPEC, keep: tuple[str, ...] = (), within: float = 0.0) -> DataFrame:
+    """Cheapest action position per limit and decision under a frozen table policy, with the columns to ``keep``."""
+    rows = per_limit(decisions, limits, ["decision_id", *keep])
     j = key_join(rows, score_vectors(policy, spec), [])
     none = F.array(*[F.lit(None).cast("double") for _ in spec.actions])
-    return j.select("n", "decision_id", pick_cheapest(F.coalesce(F.col("scores"), none)).cast("int").alias("action_index"))
+    return j.select("n", "decision_id", *keep, pick_cheapest(F.coalesce(F.col("scores"), none), within).cast("int").alias("action_index"))
 
 
 def id_blocks(df: DataFrame, blocks: int, id_col: str = "decision_id", partitions: int | None = None) -> DataFrame:

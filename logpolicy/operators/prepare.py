@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpolicy.functions.numbers import parse_decimal, parse_whole
@@ -23,15 +23,13 @@ CLEAN_COLUMNS = ["decision_id", "outcome", "action", "segment", "balance", "size
 def latest_by_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    A single hash aggregation with map-side partial combine: each task keeps
-    only its latest row per key before the shuffle, so re-sends and copies
-    never travel twice.  Rows equal in key and order column are copies, so any
-    of them may win.  Each column is an aggregate of its own, so columns that are
-    not used later are neither read nor shuffled.
+    Spark keeps only the first row of each key in every task before the shuffle, so re-sends and copies never travel
+    twice, however many a key has. Rows equal in key and order column are copies, so any of them may win. Columns
+    that are not used later are neither read nor shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in others])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order_col)))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def current_rows(log: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:

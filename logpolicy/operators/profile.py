@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logpolicy.functions.tokens import categorical_name
 from logpolicy.spec import DEFAULT_SPEC, LogSpec
 
 
@@ -44,6 +45,27 @@ def action_stats(log: DataFrame, col: str = "price", spec: LogSpec = DEFAULT_SPE
     )
 
 
+def feature_levels(train: DataFrame, test: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per feature: how many levels it has in ``train``, how concentrated they are, and how many ``test`` rows they cover.
+
+    A categorical level is its learner token, a number's level its value; null is no level. All features are counted
+    in one aggregation of both logs by feature and level, so a level is never gathered. Every feature has a row, also
+    for empty logs.
+    """
+    names = list(spec.shared + spec.action_features)
+    # Adding zero turns -0.0 into 0.0.
+    level = {c: categorical_name(c, F.col(c)) if c in spec.shared_categorical + spec.action_categorical
+             else (F.col(c).cast("double") + 0.0).cast("string") for c in names}
+    pairs = F.filter(F.array(*[F.struct(F.lit(c).alias("feature"), level[c].alias("level")) for c in names]), lambda x: x["level"].isNotNull())
+    rows = [log.select(F.inline(pairs), F.lit(t).alias("train")) for log, t in ((train, 1), (test, 0))]
+    counts = rows[0].unionAll(rows[1]).groupBy("feature", "level").agg(F.sum("train").alias("train"), F.sum(1 - F.col("train")).alias("test"))
+    seen = F.col("train") > 0
+    profile = counts.groupBy("feature").agg(
+        F.sum("train").alias("train_filled"), F.count(F.when(seen, 1)).alias("levels"), F.count(F.when(F.col("train") == 1, 1)).alias("single_levels"),
+        F.max("train").alias("top_decisions"), F.sum("test").alias("test_filled"), F.sum(F.when(~seen, F.col("test"))).alias("unseen_decisions"))
+    return train.sparkSession.createDataFrame([(c,) for c in names], "feature string").join(profile, "feature", "left").fillna(0)
+
+
 def decision_count(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The number of rows, per ``by`` groups; stays lazy."""
     return log.groupBy(*by).agg(F.count(F.lit(1)).alias("decisions"))

@@ -9,7 +9,7 @@ from logpolicy.functions.numbers import utc_date
 from logpolicy.operators.candidates import action_statistics, action_to_index, outcome_to_cost
 from logpolicy.operators.evaluate import (REPORT_COLUMNS, best_run, describe_costs, ips_weight, loss_by_period,
                                           match_predictions, matched_loss, parse_predictions, policy_report,
-                                          prediction_histogram)
+                                          prediction_histogram, uplift_intervals)
 from logpolicy.plans.common import LOGGED_CTES, holdout_clean, in_set, training_clean, write_table
 from logpolicy.session import job_dir
 from logpolicy.sources.predictions import read_predictions, write_prediction_lines, write_predictions
@@ -97,6 +97,12 @@ def policy_report_logged(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_runs(parsed_predictions(spark, root), logged_side(spark, root), "logged")
 
 
+def policy_uplift_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each prediction run beats the logging policy on the same decisions, with 95% intervals."""
+    logged = logged_side(spark, root)
+    return uplift_intervals(match_predictions(parsed_predictions(spark, root), logged, ("prob",)), logged)
+
+
 def loss_by_decision_date(spark: SparkSession, root: str) -> DataFrame:
     """Matched-loss metrics per run and UTC decision date."""
     return loss_by_period(ips_weight(_matched(spark, root), K))
@@ -179,6 +185,16 @@ EVALUATE_PREDICTION_RUNS_SQL = _report_sql("cost * 3.0")
 
 POLICY_REPORT_LOGGED_SQL = _report_sql("cost / p")
 
+POLICY_UPLIFT_INTERVALS_SQL = f"""WITH {_MATCHED},
+d AS (
+  SELECT r.n, r.pred_type, CASE WHEN m.decision_id IS NULL THEN 0 ELSE 1 / l.p END AS w, l.cost
+  FROM (SELECT DISTINCT n, pred_type, split FROM matched) r JOIN lp l USING (split)
+  LEFT JOIN matched m ON m.n = r.n AND m.pred_type = r.pred_type AND m.decision_id = l.decision_id)
+SELECT n, pred_type, count(*) AS total_N, count(*) FILTER (WHERE w > 0) AS total_user, avg(w * cost - cost) AS uplift,
+       stddev_samp(w * cost - cost) / sqrt(count(*)) AS std_error, uplift - 1.96 * std_error AS low,
+       uplift + 1.96 * std_error AS high, sum(w) * sum(w) / sum(w * w) AS effective_N
+FROM d GROUP BY n, pred_type"""
+
 MATCHED_PREDICTIONS_SQL = f"WITH {_MATCHED}\nSELECT n, pred_type, decision_id, action_index, cost FROM matched"
 
 IPS_WEIGHTED_MATCHES_SQL = (f"WITH {_MATCHED}\nSELECT n, pred_type, decision_id, CAST(cost AS DOUBLE) AS cost, "

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logpolicy.operators.candidates import action_statistics, action_to_index, expand_candidates, outcome_to_cost
 from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best, parse_predictions
+from logpolicy.operators.export import clean_lines, example_decisions, example_records
 from logpolicy.operators.features import feature_rows, hashed_rows, limit_features
 from logpolicy.operators.learn import (KEY, LIMITS, candidate_costs, dr_costs, id_blocks,
                                        progressive_table_predictions, score_table_policy, table_cost_model,
@@ -19,6 +20,7 @@ from logpolicy.plans.evaluate import evaluate_runs, logged_side_of, report_both_
 from logpolicy.session import job_dir
 from logpolicy.sources.policy_store import policy_store
 from logpolicy.sources.predictions import read_predictions, write_predictions
+from logpolicy.sources.tables import read_table
 
 
 def limited_features(spark: SparkSession, root: str) -> DataFrame:
@@ -96,6 +98,27 @@ def score_table_policies(spark: SparkSession, root: str) -> DataFrame:
     return _score_sets(training_clean(spark, root), holdout_clean(spark, root), policy)
 
 
+def replay_report(preds: DataFrame) -> DataFrame:
+    """The loss of replayed examples per limit and file; files without a usable label have no row.
+
+    ``preds`` has a row for each limit and example: ``n, source_file, action_index, logged, cost, prob``.
+    """
+    matched = F.col("logged") == F.col("action_index")
+    return (preds.groupBy("n", "source_file").agg(
+        F.count(F.lit(1)).alias("examples"), F.count("logged").alias("total_N"), F.count(F.when(matched, 1)).alias("total_user"),
+        F.avg("cost").alias("logging_cost"), F.avg(F.when(matched, F.col("cost"))).alias("avg_loss_0"),
+        F.coalesce(F.sum(F.when(matched, F.col("cost") / F.col("prob"))), F.lit(0.0)).alias("total"))
+        .where("total_N > 0").withColumn("ips_logged", F.col("total") / F.col("total_N")).drop("total"))
+
+
+def replay_exported_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Score exported example text with the policies learned on the training log, and report the loss per file."""
+    policy = table_policy_saved(spark, root)
+    examples = example_decisions(example_records(clean_lines(read_table(spark, root, "adf_export"))))
+    preds = score_table_policy(examples, policy, keep=("source_file", "first_line", "logged", "cost", "prob"), within=1e-9)
+    return replay_report(write_table(preds, f"{job_dir(spark, 'replay_exported_examples')}/predictions"))
+
+
 def progressive_table(spark: SparkSession, root: str) -> DataFrame:
     """Progressive ``train`` predictions of the table learner, 10 id blocks, every limit."""
     return progressive_table_predictions(training_clean(spark, root))

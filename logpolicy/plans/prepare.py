@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logpolicy.operators.prepare import clean_log, current_rows, field_rejects
+from logpolicy.operators.prepare import CLEAN_COLUMNS, clean_log, current_rows, field_rejects, labelled_current, union_segments
 from logpolicy.plans.common import (HOLDOUT_CTES, TRAIN_CTES, holdout_clean, training_current,
                                     write_table, written)
 from logpolicy.session import job_dir
-from logpolicy.sources.tables import read_log_csv
+from logpolicy.sources.tables import read_csv, read_table, write_csv
 from logpolicy.spec import DEFAULT_SPEC
 
 
@@ -29,9 +30,31 @@ def clean_decisions(spark: SparkSession, root: str) -> DataFrame:
     return prepare_log(spark, root, job_dir(spark, "clean_decisions"))["clean"]
 
 
-def clean_csv_log(spark: SparkSession, path: str) -> DataFrame:
-    """Typed, cleaned decisions of a log that arrives as comma-separated files, written as a table."""
-    return written(spark, "clean_csv_log", clean_log(current_rows(read_log_csv(spark, path), DEFAULT_SPEC), DEFAULT_SPEC))
+def import_logs(spark: SparkSession, log: str, holdout: str, outcomes: str) -> DataFrame:
+    """Typed decisions from comma-separated files: those of the training log, and the held-out ones with their outcomes.
+
+    The three paths are folders or files as ``sources.tables.read_csv`` reads them. ``split`` is ``train`` or ``test``.
+    """
+    train = clean_log(current_rows(read_csv(spark, log, "decision_log")))
+    test = clean_log(labelled_current(read_csv(spark, holdout, "holdout_log"), read_csv(spark, outcomes, "holdout_outcomes")))
+    return union_segments(*[df.select(F.lit(split).alias("split"), *CLEAN_COLUMNS) for split, df in (("train", train), ("test", test))])
+
+
+def import_csv_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Hand the raw logs over as comma-separated files, and clean what arrives into one table of both splits."""
+    out = job_dir(spark, "import_csv_logs")
+    paths = []
+    for name in ("decision_log", "holdout_log", "holdout_outcomes"):
+        paths.append(f"{out}/{name}")
+        write_csv(read_table(spark, root, name), paths[-1])
+    return write_table(import_logs(spark, *paths), f"{out}/decisions")
+
+
+def clean_decisions_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned training log by way of comma-separated files."""
+    path = f"{job_dir(spark, 'csv_log')}/log"
+    write_csv(read_table(spark, root, "decision_log"), path)
+    return written(spark, "clean_decisions_from_csv", clean_log(current_rows(read_csv(spark, path, "decision_log"))))
 
 
 def decision_field_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +86,7 @@ UNION ALL SELECT decision_id, 'size_a', size_a, 'unparsed' FROM cur
 UNION ALL SELECT decision_id, 'size_b', size_b, 'unparsed' FROM cur
   WHERE size_b IS NOT NULL AND TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(size_b, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
         THEN regexp_replace(size_b, '^\\s+|\\s+$', '', 'g') END AS INTEGER) IS NULL"""
+
+IMPORT_CSV_LOGS_SQL = f"""WITH {TRAIN_CTES},
+{HOLDOUT_CTES}
+SELECT 'train' AS split, * FROM clean UNION ALL BY NAME SELECT 'test' AS split, * FROM hclean"""

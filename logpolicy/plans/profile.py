@@ -9,7 +9,7 @@ from logpolicy.functions.numbers import plain_double
 from logpolicy.functions.tokens import categorical_token, numeric_token
 from logpolicy.operators.candidates import action_to_index, logged_decisions, outcome_to_cost
 from logpolicy.operators.prepare import exclude_actions, split_roles
-from logpolicy.operators.profile import action_stats, group_counts, level_counts
+from logpolicy.operators.profile import action_stats, feature_levels, group_counts, level_counts
 from logpolicy.operators.propensity import empirical_propensity
 from logpolicy.plans.common import (HOLDOUT_CTES, LOGGED_CTES, TRAIN_CTES, holdout_clean, holdout_joined,
                                     in_set, training_clean, training_current)
@@ -158,6 +158,11 @@ def numeric_tokens(spark: SparkSession, root: str) -> DataFrame:
         "decision_id", *[numeric_token(c, F.col(c), c in DEFAULT_SPEC.whole_numbers).alias(f"{c}_token") for c in cols])
 
 
+def feature_level_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Levels, concentration and held-out coverage of every feature, to judge which are worth encoding."""
+    return feature_levels(training_clean(spark, root), holdout_clean(spark, root))
+
+
 OUTCOME_COUNTS_SQL = f"WITH {TRAIN_CTES}\nSELECT outcome, count(*) AS decisions FROM cur GROUP BY outcome"
 
 ACTION_OUTCOME_COUNTS_SQL = (f"WITH {TRAIN_CTES}\nSELECT action, coalesce(outcome, '0') AS outcome, count(*) AS decisions "
@@ -229,3 +234,19 @@ SELECT decision_id, coalesce('balance:' || CAST(balance AS VARCHAR), '') AS bala
        coalesce('size_b:' || CAST(size_b AS VARCHAR), '') AS size_b_token,
        coalesce('price:' || CAST(price AS VARCHAR), '') AS price_token
 FROM clean"""
+
+
+def _sql_levels(source: str, train: int) -> str:
+    cats = [f"SELECT '{c}' AS feature, {_sql_cat(c).rsplit(' AS ', 1)[0]} AS level, {train} AS train FROM {source}"
+            for c in ("segment", "ticket", "slot", "channel")]
+    nums = [f"SELECT '{c}', CAST({c} + 0.0 AS VARCHAR), {train} FROM {source} WHERE {c} IS NOT NULL" for c in ("balance", "size_a", "size_b", "price")]
+    return " UNION ALL ".join(cats + nums)
+
+
+FEATURE_LEVEL_PROFILE_SQL = f"""WITH {TRAIN_CTES},
+{HOLDOUT_CTES},
+l AS ({_sql_levels("clean", 1)} UNION ALL {_sql_levels("hclean", 0)}),
+c AS (SELECT feature, level, sum(train) AS train, sum(1 - train) AS test FROM l GROUP BY ALL)
+SELECT feature, sum(train) AS train_filled, count(*) FILTER (WHERE train > 0) AS levels, count(*) FILTER (WHERE train = 1) AS single_levels,
+       max(train) AS top_decisions, sum(test) AS test_filled, coalesce(sum(test) FILTER (WHERE train = 0), 0) AS unseen_decisions
+FROM c GROUP BY feature"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,10 +44,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-#: Timestamps in comma-separated logs, with up to six digits of a second.
-CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -55,12 +53,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_log_csv(spark: SparkSession, path: str, with_outcome: bool = True, multi_line: bool = True) -> DataFrame:
-    """Read a decision log from comma-separated files with a header, by its declared schema.
+#: Fields stand as they are, quotes inside a quoted field are doubled, and times are in UTC with six digits of a second.
+_CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+_ROWS_PER_FILE = 1_000_000
+
+
+def write_csv(table: DataFrame, path: str) -> None:
+    """Write a table as comma-separated files with header lines, so that ``read_csv`` gives back every value.
+
+    A null is an empty field and an empty text a pair of quotes. Files are kept short, since each is read by one task.
+    """
+    (table.write.mode("overwrite").options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=_ROWS_PER_FILE)
+     .csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
+    """Read comma-separated files with header lines as the raw table ``name``, by its declared schema.
 
-    Fields are kept as they stand, spaces included; an empty field without quotes is null, and so is ``\\N``. Quotes inside a quoted
-    field are doubled. An id or timestamp that does not parse is null. The header must name the declared columns in
-    order. A file whose fields hold line breaks is read by one task; without such fields, ``multi_line=False`` splits it.
+    Fields are kept as they stand, spaces and line breaks included. An empty field is null, and every text in quotes
+    is that text. An id or time that does not parse is null. The header must name the declared columns in order. A
+    file whose fields hold line breaks is read by one task; without such fields, ``multi_line=False`` splits it.
     """
-    return (spark.read.schema(_log_schema(with_outcome))
-            .csv(path, header=True, enforceSchema=False, multiLine=multi_line, escape='"', nullValue="\\N", timestampFormat=CSV_TIME))
+    # The reader gives empty fields the null mark before it compares with it, so a mark that no file can hold leaves all texts alone.
+    return (spark.read.schema(SCHEMAS[name]).options(**_CSV, enforceSchema=False, multiLine=multi_line, nullValue=f"null {uuid.uuid4()}").csv(path))

@@ -7,6 +7,7 @@ from tests.compare import assert_same, data_root, duck
 
 JOBS = [
     (prepare, "clean_decisions"), (prepare, "decision_field_rejects"), (prepare, "labelled_holdout"),
+    (prepare, "import_csv_logs"), (profile, "feature_level_profile"), (evaluate, "policy_uplift_intervals"),
     (profile, "outcome_counts"), (profile, "action_outcome_counts"), (profile, "holdout_outcome_counts"),
     (profile, "decision_totals"), (profile, "ticket_level_counts"), (profile, "slot_level_counts_by_outcome"),
     (profile, "action_price_stats"), (profile, "action_propensity"), (profile, "action_channel_propensity"),
@@ -38,7 +39,7 @@ def test_job_matches_reference_sql(spark, module, name, scale):
     assert_same(getattr(module, name)(spark, root), duck(root, sql))
 
 
-ODD_JOBS = [(prepare, "clean_decisions"), (prepare, "decision_field_rejects"), (prepare, "labelled_holdout"),
+ODD_JOBS = [(prepare, "import_csv_logs"), (profile, "feature_level_profile"), (evaluate, "policy_uplift_intervals"), (prepare, "clean_decisions"), (prepare, "decision_field_rejects"), (prepare, "labelled_holdout"),
             (profile, "decision_totals"), (examples, "prepare_training_examples"), (export, "exported_example_records"),
             (evaluate, "evaluate_prediction_runs"), (learn, "progressive_table")]
 
