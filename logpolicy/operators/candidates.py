@@ -34,24 +34,19 @@ def action_statistics(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, price_col:
     from logpolicy.functions.numbers import plain_double
     from logpolicy.functions.tokens import numeric_token
     price = F.col(price_col or spec.action_numeric[0])
-    act = F.col(spec.action_col)
-    exact = price.try_cast("decimal(28,18)")
-    aggs = [F.count(F.lit(1)).alias("total")]
-    for i, a in enumerate(spec.actions):
-        aggs += [F.count(F.when(act == a, F.lit(1))).alias(f"n{i}"),
-                 F.sum(F.when(act == a, exact)).alias(f"sum{i}"),
-                 F.sum(F.when((act == a) & exact.isNull(), price)).alias(f"rest{i}"),
-                 F.count(F.when(act == a, price)).alias(f"priced{i}")]
-    items = []
-    for i, a in enumerate(spec.actions):
-        p = F.when(F.col(f"n{i}") > 0, F.col(f"n{i}") / F.col("total"))
-        summed = F.coalesce(F.col(f"sum{i}").cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"rest{i}"), F.lit(0.0))
-        mean = F.when(F.col(f"priced{i}") > 0, summed) / F.col(f"priced{i}")
-        items.append(F.struct(p.alias("prob"), mean.alias("mean"),
-                              F.coalesce(plain_double(p), F.lit("")).alias("prob_text"),
-                              F.concat(F.lit("|a "), numeric_token(spec.action_numeric[0], mean),
-                                       F.lit(f" |i {a} ")).alias("other_line")))
-    return clean.agg(*aggs).select(F.array(*items).alias("stats")).scalar()
+    rows = clean.select(action_to_index(F.col(spec.action_col), spec).alias("position"), price.alias("price"), price.try_cast("decimal(28,18)").alias("exact"))
+    inexact = F.when(F.col("exact").isNull(), F.col("price"))
+    sums = rows.groupBy("position").agg(F.count(F.lit(1)).alias("n"), F.count("price").alias("priced"), F.sum("exact").alias("exact"), F.sum(inexact).alias("rest"))
+    mean = F.when(F.col("priced") > 0, F.coalesce(F.col("exact").cast("double"), F.lit(0.0)) + F.coalesce("rest", F.lit(0.0))) / F.col("priced")
+    total = F.sum("n").alias("total")
+    found = sums.select("position", "n", mean.alias("mean")).agg(total, *[
+        F.max(F.when(F.col("position") == i, F.struct("n", "mean"))).alias(f"action{i}") for i in range(spec.k)])
+    items = F.array(*[F.struct(F.lit(a).alias("action"), (F.col(f"action{i}.n") / F.col("total")).alias("prob"), F.col(f"action{i}.mean").alias("mean"))
+                      for i, a in enumerate(spec.actions)])
+    # The lines are made inside a function of each item, so that its long expressions name a value instead of repeating how it is computed.
+    return found.select(F.transform(items, lambda x: F.struct(
+        x["prob"].alias("prob"), x["mean"].alias("mean"), F.coalesce(plain_double(x["prob"]), F.lit("")).alias("prob_text"),
+        F.concat(F.lit("|a "), numeric_token(spec.action_numeric[0], x["mean"]), F.lit(" |i "), x["action"], F.lit(" ")).alias("other_line"))).alias("stats")).scalar()
 
 
 def outcome_to_cost(outcome: Column, spec: LogSpec = DEFAULT_SPEC, failure: int = 1, success: int = -1) -> Column:

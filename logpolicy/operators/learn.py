@@ -21,10 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpolicy.operators.candidates import action_statistics, outcome_to_cost
+from logpolicy.session import checkpoint_root
 from logpolicy.spec import DEFAULT_SPEC, LogSpec
 
 LIMITS = (1, 2, 3, 4, 5)
 KEY = ("segment", "size_a", "size_b")
+#: Rows of a table by context key that every task may hold, and the shares of a hot key beyond that.
+BROADCAST_ROWS = 500_000
+SHARES = 16
 
 
 def key_columns(n: Column) -> list[Column]:
@@ -41,13 +45,25 @@ def per_limit(df: DataFrame, limits: tuple[int, ...], keep: list[str]) -> DataFr
     return df.select(n, *rest, *KEY).select("n", *rest, *key_columns(F.col("n")))
 
 
-def key_join(left: DataFrame, right: DataFrame, extra: list[str], how: str = "left") -> DataFrame:
-    """Join on ``n`` and the context key (null-safe) plus ``extra`` columns."""
-    cond = [left["n"] == right["n"], left["segment"] == right["segment"],
-            left["size_a"].eqNullSafe(right["size_a"]), left["size_b"].eqNullSafe(right["size_b"])]
-    cond += [left[c] == right[c] for c in extra]
-    dropped = ["n", *KEY, *extra]
-    return left.join(right, cond, how).select(left["*"], *[right[c] for c in right.columns if c not in dropped])
+def key_join(left: DataFrame, right: DataFrame, extra: list[str]) -> DataFrame:
+    """Add to each row of ``left`` what ``right`` has for its limit, context key (null-safe) and ``extra`` columns, if anything.
+
+    A few keys may hold most of ``left``, so it is not shuffled by key: ``right``, a row per key, is counted and sent to
+    all tasks if it is small. A larger one is copied for each of some shares that the rows of ``left`` are dealt into by their id.
+    """
+    checkpoint_root(left.sparkSession)
+    right = right.checkpoint()
+    on = ["n", *KEY, *extra]
+    if right.count() <= BROADCAST_ROWS:
+        right = F.broadcast(right)
+    else:
+        left = left.withColumn("share", F.pmod(F.xxhash64("decision_id"), F.lit(SHARES)).cast("int"))
+        right = right.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        on.append("share")
+    added = [c for c in right.columns if c not in on]
+    right = right.select(*added, *[F.col(c).alias(f"right_{c}") for c in on])
+    same = [F.col(c).eqNullSafe(F.col(f"right_{c}")) if c in KEY else F.col(c) == F.col(f"right_{c}") for c in on]
+    return left.join(right, same, "left").select(*[c for c in left.columns if c != "share"], *added)
 
 
 def table_cost_model(clean: DataFrame, limits: tuple[int, ...] = LIMITS, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:

@@ -7,35 +7,29 @@ batch replayed after a restart replaces its own output instead of adding to
 it.  Results therefore do not depend on batch sizes or on where a stream was
 stopped and restarted.
 
-Re-sends replace earlier deliveries of a decision.  Counts over current
-decisions need the old version retracted, which no built-in streaming
-aggregation does; a small keyed state function (``applyInPandasWithState``,
-one state row per decision) emits a ``-1`` row for the replaced version and a
-``+1`` row for the new one, and downstream sums of these signed rows are the
-current counts.
+Re-sends replace earlier deliveries of a decision. The state store holds the latest
+delivery of each, every batch writes the decisions it touched, and the last row
+written for a decision counts. So a replaced version drops out of counts and costs
+without a function of our own in the stream.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logpolicy.functions.numbers import utc_date
 from logpolicy.operators.candidates import outcome_to_cost
 from logpolicy.operators.evaluate import REPORT_COLUMNS, parse_predictions, split_of
 from logpolicy.operators.prepare import clean_log, current_rows, latest_by_key
+from logpolicy.operators.profile import group_counts
 from logpolicy.session import job_dir
 from logpolicy.sources.tables import SCHEMAS, read_table
 from logpolicy.spec import DEFAULT_SPEC
 
-CHANGE_FIELDS = ["outcome", "action", "segment", "logged_at"]
-STATE_SCHEMA = "ingested_at timestamp, outcome string, action string, segment string, logged_at timestamp"
-CHANGE_SCHEMA = "decision_id long, sign int, outcome string, action string, segment string, logged_at timestamp"
+COUNTED_FIELDS = ["ingested_at", "outcome", "action", "segment", "logged_at"]
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
@@ -58,13 +52,13 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":  # other than that no batch has been written yet
             raise
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
 
 
 # --- current decisions ---------------------------------------------------------
@@ -78,76 +72,49 @@ def run_current_decisions(stream: DataFrame, out: str) -> None:
          .foreachBatch(lambda df, bid: append_batch(df, f"{out}/upserts", bid)), f"{out}/checkpoint")
 
 
-def current_table(spark: SparkSession, out: str) -> DataFrame:
+def current_table(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The keyed table: for each decision the row of its last upsert."""
-    ups = spark.read.parquet(f"{out}/upserts")
+    ups = _read_batches(spark, f"{out}/upserts", schema)
     return latest_by_key(ups, "decision_id", "batch_id").drop("batch_id")
 
 
 def stream_current_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Latest delivery of every decision, maintained from the landing stream of the training log."""
-    out = job_dir(spark, "stream_current_decisions")
-    run_current_decisions(landing_stream(spark, root, "decision_log"), out)
-    cols = [f.name for f in SCHEMAS["decision_log"].fields]
-    return current_table(spark, out).select(*cols)
-
-
-# --- signed changes of current decisions ----------------------------------------
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    new = pdf.loc[pdf["ingested_at"].idxmax()]
-    rows = []
-    if state.exists:
-        old = state.get
-        if not new["ingested_at"] > old[0]:
-            return
-        rows.append((key[0], -1, old[1], old[2], old[3], old[4]))
-    rows.append((key[0], 1, new["outcome"], new["action"], new["segment"], new["logged_at"]))
-    state.update((new["ingested_at"], new["outcome"], new["action"], new["segment"], new["logged_at"]))
-    yield pd.DataFrame(rows, columns=["decision_id", "sign", *CHANGE_FIELDS])
+    stream, out = landing_stream(spark, root, "decision_log"), job_dir(spark, "stream_current_decisions")
+    run_current_decisions(stream, out)
+    return current_table(spark, out, stream.schema).select(*stream.columns)
 
 
-def run_decision_changes(stream: DataFrame, out: str) -> None:
-    """Append signed changes of current decisions to ``out/changes`` (one state row per decision)."""
-    slim = stream.select("decision_id", "ingested_at", *CHANGE_FIELDS)
-    changes = slim.groupBy("decision_id").applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    _run(changes.writeStream.outputMode("append")
-         .foreachBatch(lambda df, bid: append_batch(df, f"{out}/changes", bid)), f"{out}/checkpoint")
+# --- counts and costs of current decisions ----------------------------------------
 
+def current_counts(current: DataFrame) -> DataFrame:
+    """Current decisions per raw action and outcome (null outcome as ``'0'``)."""
+    return group_counts(current.fillna({"outcome": "0"}), ["action", "outcome"])
 
-def counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Current decisions per raw action and outcome (null outcome as ``'0'``); empty groups vanish."""
-    return (changes.fillna({"outcome": "0"}).groupBy("action", "outcome")
-            .agg(F.sum("sign").alias("decisions")).filter(F.col("decisions") > 0))
 
-
-def daily_costs_from_changes(changes: DataFrame) -> DataFrame:
+def daily_costs(current: DataFrame) -> DataFrame:
     """Per UTC date of ``logged_at`` and action of the set: current cleaned decisions and their mean cost."""
-    c = changes.filter(F.col("segment").isin(list(DEFAULT_SPEC.segment_fill))).fillna({"outcome": "0"})
-    c = c.filter(F.col("action").isin(list(DEFAULT_SPEC.actions)))
-    cost = outcome_to_cost(F.col("outcome"))
+    c = current.filter(F.col("segment").isin(list(DEFAULT_SPEC.segment_fill)) & F.col("action").isin(list(DEFAULT_SPEC.actions)))
+    cost = outcome_to_cost(F.coalesce("outcome", F.lit("0")))
     return (c.groupBy(utc_date(F.col("logged_at")).alias("decision_date"), "action")
-            .agg(F.sum("sign").alias("decisions"), F.sum(F.col("sign") * cost).alias("_s"))
-            .filter(F.col("decisions") > 0)
-            .select("decision_date", "action", F.col("decisions").cast("bigint").alias("decisions"),
-                    (F.col("_s") / F.col("decisions")).alias("mean_cost")))
+            .agg(F.count(F.lit(1)).alias("decisions"), F.avg(cost).alias("mean_cost")))
+
+
+def _current_of_stream(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Run the landing stream of the training log with only the columns that counts and costs need."""
+    stream, out = landing_stream(spark, root, "decision_log").select("decision_id", *COUNTED_FIELDS), job_dir(spark, job)
+    run_current_decisions(stream, out)
+    return current_table(spark, out, stream.schema)
 
 
 def stream_action_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Action by outcome counts of current decisions, maintained while the log lands."""
-    out = job_dir(spark, "stream_action_outcome_counts")
-    run_decision_changes(landing_stream(spark, root, "decision_log"), out)
-    res = counts_from_changes(_read_batches(spark, f"{out}/changes", CHANGE_SCHEMA))
-    return res.select("action", "outcome", F.col("decisions").cast("bigint").alias("decisions"))
+    return current_counts(_current_of_stream(spark, root, "stream_action_outcome_counts"))
 
 
 def stream_daily_logged_costs(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean logged cost per action, late rows updating their own date."""
-    out = job_dir(spark, "stream_daily_logged_costs")
-    run_decision_changes(landing_stream(spark, root, "decision_log"), out)
-    return daily_costs_from_changes(_read_batches(spark, f"{out}/changes", CHANGE_SCHEMA))
+    return daily_costs(_current_of_stream(spark, root, "stream_daily_logged_costs"))
 
 
 # --- labelled holdout -----------------------------------------------------------
@@ -211,5 +178,5 @@ def stream_prediction_report(spark: SparkSession, root: str) -> DataFrame:
     run_prediction_report(landing_stream(spark, root, "predictions"), logged, out)
     # Without any match the stream may never write a report.
     kinds = {"n": "int", "pred_type": "string", "total_user": "bigint", "total_N": "bigint"}
-    schema = ", ".join(f"{c} {kinds.get(c, 'double')}" for c in REPORT_COLUMNS)
+    schema = StructType.fromDDL(", ".join(f"{c} {kinds.get(c, 'double')}" for c in REPORT_COLUMNS))
     return _read_batches(spark, f"{out}/report", schema).select(*REPORT_COLUMNS)

@@ -5,10 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logpolicy.functions.numbers import utc_date
+from logpolicy.operators import learn as learn_operators
 from logpolicy.operators.examples import log_to_adf
 from logpolicy.operators.prepare import clean_log, latest_by_key
+from logpolicy.plans import learn
 from logpolicy.sources.adf import read_adf, read_adf_records, write_adf
 from logpolicy.sources.predictions import read_predictions, write_prediction_lines
+from tests.compare import assert_same, data_root, duck
 from tests.test_units import log_frame
 
 
@@ -46,3 +49,10 @@ def test_writing_one_run_leaves_others(spark, tmp_path):
     write_prediction_lines(lines(1, "0 5").union(lines(2, "1 5")), path)
     write_prediction_lines(lines(2, "2 5"), path)
     assert sorted((r.n, r.value) for r in read_predictions(spark, path).collect()) == [(1, "0 5"), (2, "2 5")]
+
+
+def test_large_key_tables_are_joined_in_shares(spark, monkeypatch):
+    root = data_root("sf0.001")
+    monkeypatch.setattr(learn_operators, "BROADCAST_ROWS", 0)
+    for job in ("dr_costs_by_limit", "progressive_table"):
+        assert_same(getattr(learn, job)(spark, root), duck(root, getattr(learn, f"{job.upper()}_SQL")))

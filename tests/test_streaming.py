@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from logpolicy.operators.prepare import current_rows
 from logpolicy.operators.profile import group_counts
-from logpolicy.sources.tables import read_table
+from logpolicy.sources.tables import SCHEMAS, read_table
 from logpolicy.streaming import jobs
 from tests.compare import data_root, spark_rows
 
@@ -24,22 +24,22 @@ def test_counts_and_current_rows_survive_restart(spark, tmp_path):
     out = str(tmp_path / "out")
     _land(f"{root}/decision_log.parquet", landing, range(0, 2))
     stream = lambda: jobs.landing_stream(spark, str(landing), "decision_log", max_files=1, pattern="decision_log-*.parquet")
-    jobs.run_decision_changes(stream(), out)
-    jobs.run_current_decisions(stream(), out + "/cur")
+    jobs.run_current_decisions(stream(), out)
     _land(f"{root}/decision_log.parquet", landing, range(2, 4))
-    jobs.run_decision_changes(stream(), out)
-    jobs.run_current_decisions(stream(), out + "/cur")
+    jobs.run_current_decisions(stream(), out)
 
-    changes = spark.read.parquet(f"{out}/changes")
-    assert changes.select("batch_id").distinct().count() >= 4
-    expected = group_counts(current_rows(read_table(spark, root, "decision_log")).fillna({"outcome": "0"}),
-                            ["action", "outcome"])
-    got = jobs.counts_from_changes(changes)
-    assert spark_rows(got, ["action", "outcome", "decisions"]) == spark_rows(expected, ["action", "outcome", "decisions"])
-
-    cur = jobs.current_table(spark, out + "/cur")
+    assert spark.read.parquet(f"{out}/upserts").select("batch_id").distinct().count() >= 4
+    cur = jobs.current_table(spark, out, stream().schema)
     batch = current_rows(read_table(spark, root, "decision_log"))
     assert spark_rows(cur, batch.columns) == spark_rows(batch, batch.columns)
+    expected = group_counts(batch.fillna({"outcome": "0"}), ["action", "outcome"])
+    assert spark_rows(jobs.current_counts(cur), expected.columns) == spark_rows(expected)
+
+
+def test_streams_without_rows_give_empty_results(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["decision_log"]).write.parquet(str(tmp_path / "decision_log.parquet"))
+    assert jobs.stream_action_outcome_counts(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_daily_logged_costs(spark, str(tmp_path)).count() == 0
 
 
 def test_replayed_batch_replaces_its_output(spark, tmp_path):
