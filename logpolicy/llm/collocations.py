@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logpolicy.llm.documents import blocks_of, read_text_table, written
+from logpolicy.llm.documents import blocks_of, read_text_table, release_memory, written
 from logpolicy.llm.shingles import BASE, BYTES, mix
 
 #: Words of the longest phrase, and the occurrences that a phrase needs.
@@ -113,6 +113,7 @@ def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[Phrases]:
         for lang, texts in batch.groupby("lang")["text"]:
             for rows in blocks_of([len(t) for t in texts], _BLOCK_CHARS):
                 yield Phrases([t.encode() for t in texts.iloc[rows]], lang)
+        release_memory()
 
 
 def frequent_bitmap(texts: DataFrame, least: int = LEAST_COUNT, most_bits: int = _MOST_BITS) -> np.ndarray:

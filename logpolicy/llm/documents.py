@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 import uuid
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ def blocks_of(sizes: Sequence[int], limit: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def release_memory() -> None:
+    """Give memory that this Python worker no longer uses back to the system.
+
+    Spark keeps workers for later tasks, and Arrow's and C's allocators keep what they freed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpolicy.llm.documents import column_hash_share, read_text_table
+from logpolicy.llm.documents import column_hash_share, read_text_table, release_memory
 
 #: Labelled documents of each language that the filter is fitted on, about; their whole texts are read.
 SAMPLE_DOCS = 600
@@ -131,6 +131,7 @@ def language_of(text: Column, model: LanguageFilter) -> Column:
                 shares = model.shares([t.encode() for t in texts[i:i + 500]])
                 best[where[i:i + 500]], score[where[i:i + 500]] = shares.argmax(1), shares.max(1)
             yield pd.DataFrame({"lang_pred": languages[best], "score": score})
+            release_memory()
 
     return predict(text)
 

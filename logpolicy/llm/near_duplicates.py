@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpolicy.llm.components import components
-from logpolicy.llm.documents import read_text_table, written
+from logpolicy.llm.documents import read_text_table, release_memory, written
 from logpolicy.llm.shingles import mix, shingle_sets
 
 WIDTH = 5
@@ -88,6 +88,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     "id": part["id"].to_numpy(), "n": [len(s) for s in sets],
                     "digest": [set_digest(s) for s in sets],
                     "signature": [next(signed).tobytes() if len(s) else None for s in sets]})
+            release_memory()
 
     return docs.mapInPandas(sign, "id long, n long, digest string, signature binary")
 

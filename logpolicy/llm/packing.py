@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logpolicy.llm.documents import read_text_table, written
+from logpolicy.llm.documents import read_text_table, release_memory, written
 
 SEQUENCE = 4096
 END_ID = 2
@@ -43,13 +43,14 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._ids(_MARK)
-        self._clear()
+        self.forget()
 
     def _ids(self, text: str) -> list[int]:
         # The fast form leaves out character offsets, which packing has no use for.
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _clear(self) -> None:
+    def forget(self) -> None:
+        """Drop all words seen so far."""
         self.known: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
         self.starts = self.sizes = np.zeros(0, np.int64)
@@ -82,7 +83,7 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > _CACHED_WORDS:
-            self._clear()
+            self.forget()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
         place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
@@ -125,6 +126,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 pieces = pd.DataFrame(out, columns=["i", "start", "length", "ids_crc32", "doc_tokens", "ids"])
                 rows = batch[["id", "row"]].iloc[pieces.pop("i")].reset_index(drop=True)
                 yield pd.concat([rows, pieces if with_ids else pieces.drop(columns="ids")], axis=1)
+            release_memory()
+        tokenizer.forget()
+        release_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     kind = dict(docs.dtypes)[id_col]
