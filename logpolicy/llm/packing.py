@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logpolicy.llm.documents import read_text_table, release_memory, written
+from logpolicy.llm.shingles import word_hashes
 
 SEQUENCE = 4096
 END_ID = 2
@@ -30,6 +31,7 @@ GROUP_PIECES = 4000
 
 _MARK = "\x01"
 _CACHED_WORDS = 1_000_000
+_BLOCK_CHARS = 4_000_000
 
 
 class WordTokenizer:
@@ -37,32 +39,32 @@ class WordTokenizer:
 
     For tokenizers that never join text across spaces, which is what word-level
     splitting guarantees: a text's ids are then the ids of its words, in order.
-    Words seen before are not tokenised again.
+    Words seen before are not tokenised again; they are known by a 64-bit hash, which
+    keeps a million of them in some twenty MB.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._ids(_MARK)
-        self.forget()
+        self._forget()
 
     def _ids(self, text: str) -> list[int]:
         # The fast form leaves out character offsets, which packing has no use for.
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def forget(self) -> None:
-        """Drop all words seen so far."""
-        self.known: dict[str, int] = {}
-        self.pool = np.zeros(0, np.uint32)
-        self.starts = self.sizes = np.zeros(0, np.int64)
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.pool = np.zeros(0, np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
+        self.starts = self.sizes = np.zeros(0, np.int32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
         pools, sizes = [self.pool], []
         plain = len(self.mark) == 1
         for i in range(0, len(words), 1000):
             part = words[i:i + 1000]
             ids = None
             if plain and not any(_MARK in w for w in part):
-                ids = np.array(self._ids(f" {_MARK} ".join([*part, ""])), np.uint32)
+                ids = np.array(self._ids(f" {_MARK} ".join([*part, ""])), self.pool.dtype)
                 ends = np.flatnonzero(ids == self.mark[0])
                 ids = ids if len(ends) == len(part) else None
             if ids is not None:
@@ -71,28 +73,37 @@ class WordTokenizer:
             else:
                 each = [self._ids(w) for w in part]
                 sizes.append(np.array([len(x) for x in each], np.int64))
-                pools.append(np.array([x for ids in each for x in ids], np.uint32))
-        first = len(self.known)
-        self.known.update(zip(words, range(first, first + len(words))))
+                pools.append(np.array([x for ids in each for x in ids], self.pool.dtype))
+        found = np.concatenate(sizes)
+        starts = len(self.pool) + np.cumsum(found) - found
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
         self.pool = np.concatenate(pools)
-        self.sizes = np.concatenate([self.sizes, *sizes])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known = np.insert(self.known, at, hashes[order])
+        self.starts = np.insert(self.starts, at, starts[order])
+        self.sizes = np.insert(self.sizes, at, found[order])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
-        coded = words.flatten().dictionary_encode()
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        flat = split.flatten()
+        filled = pc.greater(pc.binary_length(flat), 0)
+        coded = flat.filter(filled).dictionary_encode()
+        bounds = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])[split.offsets.to_numpy()]
+        if not len(coded):
+            return [np.zeros(0, np.uint32) for _ in texts]
         distinct = coded.dictionary.to_pylist()
+        hashes = word_hashes([" ".join(distinct).encode()], fold=False)[0]
         if len(self.known) > _CACHED_WORDS:
-            self.forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.known))
+        if len(new):
+            self._learn([distinct[i] for i in new.tolist()], hashes[new])
+        del distinct, split, flat
+        place = np.searchsorted(self.known, hashes)[coded.indices.to_numpy()]
         sizes = self.sizes[place]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.pool[np.repeat(self.starts[place] - (ends - sizes), sizes) + np.arange(total)]
-        bounds = words.offsets.to_numpy()
-        return np.split(ids, np.concatenate([[0], ends])[bounds[1:-1]]) if texts else []
+        ends = np.cumsum(sizes, dtype=np.int64)
+        ids = self.pool[np.repeat(self.starts[place] - (ends - sizes), sizes) + np.arange(ends[-1])].astype(np.uint32)
+        return np.split(ids, np.concatenate([[0], ends])[bounds[1:-1]])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -114,7 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             texts = ["" if t is None else t for t in batch["text"]]
-            sizes = np.cumsum([len(t) for t in texts]) // 8_000_000
+            sizes = np.cumsum([len(t) for t in texts]) // _BLOCK_CHARS
             for part in np.unique(sizes):
                 where = np.flatnonzero(sizes == part)
                 out = []
@@ -127,8 +138,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 rows = batch[["id", "row"]].iloc[pieces.pop("i")].reset_index(drop=True)
                 yield pd.concat([rows, pieces if with_ids else pieces.drop(columns="ids")], axis=1)
             release_memory()
-        tokenizer.forget()
-        release_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     kind = dict(docs.dtypes)[id_col]
