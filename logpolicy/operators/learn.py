@@ -45,11 +45,11 @@ def per_limit(df: DataFrame, limits: tuple[int, ...], keep: list[str]) -> DataFr
     return df.select(n, *rest, *KEY).select("n", *rest, *key_columns(F.col("n")))
 
 
-def key_join(left: DataFrame, right: DataFrame, extra: list[str]) -> DataFrame:
+def key_join(left: DataFrame, right: DataFrame, extra: list[str], deal_by: str = "decision_id") -> DataFrame:
     """Add to each row of ``left`` what ``right`` has for its limit, context key (null-safe) and ``extra`` columns, if anything.
 
     A few keys may hold most of ``left``, so it is not shuffled by key: ``right``, a row per key, is counted and sent to
-    all tasks if it is small. A larger one is copied for each of some shares that the rows of ``left`` are dealt into by their id.
+    all tasks if it is small. A larger one is copied for each of some shares that the rows of ``left`` are dealt into by ``deal_by``.
     """
     checkpoint_root(left.sparkSession)
     right = right.checkpoint()
@@ -57,7 +57,7 @@ def key_join(left: DataFrame, right: DataFrame, extra: list[str]) -> DataFrame:
     if right.count() <= BROADCAST_ROWS:
         right = F.broadcast(right)
     else:
-        left = left.withColumn("share", F.pmod(F.xxhash64("decision_id"), F.lit(SHARES)).cast("int"))
+        left = left.withColumn("share", F.pmod(F.xxhash64(deal_by), F.lit(SHARES)).cast("int"))
         right = right.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
         on.append("share")
     added = [c for c in right.columns if c not in on]
@@ -104,6 +104,37 @@ def table_policy(clean: DataFrame, limits: tuple[int, ...] = LIMITS, spec: LogSp
             .select("n", *KEY, "candidates", F.inline(scores)).select("n", *KEY, "action", "candidates", "score"))
 
 
+def table_policy_from_labels(examples: DataFrame, limits: tuple[int, ...] = LIMITS, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """The table policy of labelled examples: their mean doubly robust cost per limit, key and action.
+
+    ``examples`` has the key columns and ``logged, cost, prob``: position, cost and probability of the label. Each label
+    has a probability of its own, so the mean is the cost model's value plus the mean of the weighted residuals.
+    """
+    rows = per_limit(examples.where("logged is not null"), limits, ["logged", "cost", "prob"])
+    means, scores = [], []
+    for i, a in enumerate(spec.actions):
+        own = F.col("logged") == i
+        means += [F.avg(F.when(own, F.col("cost"))).alias(f"mean{i}"), F.sum(F.when(own, F.col("cost") / F.col("prob"))).alias(f"costs{i}"),
+                  F.sum(F.when(own, 1 / F.col("prob"))).alias(f"weight{i}")]
+        score = F.col(f"mean{i}") + (F.col(f"costs{i}") - F.col(f"mean{i}") * F.col(f"weight{i}")) / F.col("candidates")
+        scores.append(F.struct(F.lit(a).alias("action"), F.coalesce(score, F.lit(0.0)).alias("score")))
+    return (rows.groupBy("n", *KEY).agg(F.count(F.lit(1)).alias("candidates"), *means)
+            .select("n", *KEY, "candidates", F.inline(F.array(*scores))).select("n", *KEY, "action", "candidates", "score"))
+
+
+def released_actions(log: DataFrame, policy: DataFrame, n: int, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """The cheapest action of each context key at limit ``n``, with the log's decisions there and what the action cost.
+
+    Scores within 1e-9 tie, and the lowest action wins. ``taken`` counts the decisions with that action, ``mean_cost`` is theirs.
+    """
+    act, cost = F.col(spec.action_col), outcome_to_cost(F.col(spec.outcome_col), spec)
+    seen = F.array(*[F.struct(F.lit(a).alias("action"), F.count(F.when(act == a, 1)).alias("taken"), F.avg(F.when(act == a, cost)).alias("mean_cost"))
+                     for a in spec.actions])
+    keys = per_limit(log, (n,), [spec.action_col, spec.outcome_col]).groupBy("n", *KEY).agg(F.count(F.lit(1)).alias("decisions"), seen.alias("seen"))
+    chosen = key_join(keys, score_vectors(policy, spec), [], deal_by="decisions").withColumn("r", F.get("seen", pick_cheapest(F.col("scores"), 1e-9).cast("int")))
+    return chosen.select("n", *KEY, "r.action", "decisions", "r.taken", "r.mean_cost")
+
+
 def pick_cheapest(scores: Column, within: float = 0.0) -> Column:
     """Position of the lowest score, a missing score counting as 0; ties, up to ``within``, go to the lowest position."""
     filled = F.transform(scores, lambda s: F.coalesce(s, F.lit(0.0)))

@@ -10,13 +10,13 @@ from logpolicy.operators.evaluate import REPORT_COLUMNS, mark_best, parse_predic
 from logpolicy.operators.export import clean_lines, example_decisions, example_records
 from logpolicy.operators.features import feature_rows, hashed_rows, limit_features
 from logpolicy.operators.learn import (KEY, LIMITS, candidate_costs, dr_costs, id_blocks,
-                                       progressive_table_predictions, score_table_policy, table_cost_model,
-                                       table_policy)
+                                       progressive_table_predictions, released_actions, score_table_policy, table_cost_model,
+                                       table_policy, table_policy_from_labels)
 from logpolicy.operators.linear import LinearPolicies, fit_policies, log_sums
 from logpolicy.operators.prepare import union_segments
 from logpolicy.plans.common import HOLDOUT_CTES, TRAIN_CTES, holdout_clean, training_clean, write_table
 from logpolicy.plans.examples import SYMMETRIC_CANDIDATE_ROWS_SQL
-from logpolicy.plans.evaluate import evaluate_runs, logged_side_of, report_both_ways
+from logpolicy.plans.evaluate import evaluate_runs, logged_side_of, logged_split, report_both_ways
 from logpolicy.session import job_dir
 from logpolicy.sources.policy_store import policy_store
 from logpolicy.sources.predictions import read_predictions, write_predictions
@@ -119,6 +119,32 @@ def replay_exported_examples(spark: SparkSession, root: str) -> DataFrame:
     return replay_report(write_table(preds, f"{job_dir(spark, 'replay_exported_examples')}/predictions"))
 
 
+def learn_from_exported_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Learn a table policy of each limit from exported example text alone, and report how it does on the labelled holdout."""
+    out = job_dir(spark, "learn_from_exported_examples")
+    examples = write_table(example_decisions(example_records(clean_lines(read_table(spark, root, "adf_export")))), f"{out}/examples")
+    policy = load_table_policies(spark, save_table_policies(table_policy_from_labels(examples), f"{out}/policies"))
+    hold = write_table(holdout_clean(spark, root), f"{out}/holdout")
+    preds = score_table_policy(hold, policy, within=1e-9).withColumn("pred_type", F.lit("test"))
+    write_predictions(preds, f"{out}/runs")
+    report = evaluate_runs(parse_predictions(read_predictions(spark, f"{out}/runs")), logged_split(hold, "test"), "logged")
+    return report.withColumn("examples", examples.agg(F.count("logged")).scalar()).select("n", "examples", *REPORT_COLUMNS[2:])
+
+
+def release_best_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Take the feature limit that did best on held-out decisions, learn its policy from both logs, and give one action per context.
+
+    Without a best limit, that is without a matched held-out decision, nothing is released.
+    """
+    out = job_dir(spark, "release_best_policy")
+    best = [r.n for r in sweep_table_policies(spark, root).where("best").select("n").collect()]  # one row at most
+    columns = ["outcome", "action", *KEY]
+    log = write_table(union_segments(*[df.select(columns) for df in (training_clean(spark, root), holdout_clean(spark, root))]), f"{out}/log")
+    n = best[0] if best else LIMITS[0]
+    policy = load_table_policies(spark, save_table_policies(table_policy(log, (n,)), f"{out}/policy"))
+    return released_actions(log, policy, n).where(F.lit(bool(best)))
+
+
 def progressive_table(spark: SparkSession, root: str) -> DataFrame:
     """Progressive ``train`` predictions of the table learner, 10 id blocks, every limit."""
     return progressive_table_predictions(training_clean(spark, root))

@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 
 from logpolicy.operators.export import example_decisions, example_records
-from logpolicy.plans import export, learn
+from logpolicy.plans import evaluate, export, learn
+from logpolicy.plans.common import holdout_clean, training_clean
 from logpolicy.sources.tables import SCHEMAS
 from tests.compare import data_root
 
@@ -53,6 +54,46 @@ def test_replayed_examples_are_scored_like_decisions(spark, scale):
         assert row == pytest.approx(expected[key]), key
 
 
+def test_policies_learned_from_text_are_reported_on_the_holdout(spark):
+    root = data_root("sf0.001")
+    labelled = [d for d in plain_decisions(spark, root).values() if d[3]]
+    rows = holdout_clean(spark, root).select("decision_id", "segment", "size_a", "size_b").collect()
+    logged = {r.decision_id: r for r in evaluate.logged_split(holdout_clean(spark, root), "test").collect()}
+    got = {r.n: list(r)[1:] for r in learn.learn_from_exported_examples(spark, root).collect()}
+    assert set(got) == {1, 2, 3, 4, 5} and got[1] == pytest.approx(got[2]) and got[4] == pytest.approx(got[5])
+    for n in got:
+        key = lambda segment, a, b, n=n: (segment, a if n >= 3 else None, b if n >= 4 else None)
+        groups = defaultdict(list)
+        for *context, label in labelled:
+            groups[key(*context)].append(label)
+        scores = {}
+        for k, labels in groups.items():
+            for a in range(3):
+                costs = [c for i, c, _ in labels if i == a]
+                c_hat = sum(costs) / len(costs) if costs else 0
+                scores[k, a] = sum(c_hat + ((c - c_hat) / p if i == a else 0) for i, c, p in labels) / len(labels)
+        picks = {r.decision_id: cheapest([scores.get((key(r.segment, r.size_a, r.size_b), a), 0) for a in range(3)]) for r in rows}
+        hits = [r for i, r in logged.items() if picks[i] == r.action_index]
+        weighted = sum(r.cost / r.prob for r in hits)
+        assert got[n] == pytest.approx([len(labelled), len(hits), weighted / len(hits), sum(r.cost for r in hits) / len(hits), len(logged),
+                                        weighted / len(logged), len(hits) / len(logged)])
+
+
+def test_released_actions_are_the_cheapest_of_each_context(spark):
+    root = data_root("sf0.001")
+    best = next(r.n for r in learn.sweep_table_policies(spark, root).collect() if r.best)
+    groups = defaultdict(list)
+    for log in (training_clean(spark, root), holdout_clean(spark, root)):
+        for r in log.collect():
+            groups[r.segment, r.size_a if best >= 3 else None, r.size_b if best >= 4 else None].append((r.action, 1 if r.outcome == "0" else -1))
+    expected = {}
+    for key, rows in groups.items():
+        costs = {a: [c for x, c in rows if x == a] for a in "123"}
+        action = "123"[cheapest([sum(c) / len(c) if c else 0 for c in costs.values()])]
+        expected[key] = (action, len(rows), len(costs[action]), sum(costs[action]) / len(costs[action]) if costs[action] else None)
+    assert {tuple(r)[1:4]: tuple(r)[4:] for r in learn.release_best_policy(spark, root).collect()} == expected
+
+
 def test_labels_and_context_of_odd_examples(spark):
     # Made-up examples: no label, a probability of 0, a size that is not whole, two segments.
     lines = ["shared 1|s segment_male size_a:1 ", "|a |i 1 ", "|a |i 2 ", "|a |i 3 ", "",
