@@ -264,6 +264,31 @@ def test_repeated_paragraphs_match_all_pairs(spark, docs, none):
     assert paragraphs.repeated_paragraphs(none).count() == 0
 
 
+def test_repeated_passages_are_found_wherever_lines_break(spark, docs, none):
+    rng, passages = random.Random(8), [prose(300 + i, n) for i, n in enumerate((50, 51, 64, 120, 29, 20))]
+    rows = [(i, t, "x") for i, t in TEXTS if i != 10]
+    for i in range(20, 80):
+        inner = re.sub(" ", lambda _: rng.choice("  \n"), passages[i % 6].upper() if i % 4 else passages[i % 6])
+        rows.append((i, f"{prose(i + 400, 1 + i % 40)} {inner} {prose(i + 500, i % 30)}", "x"))
+    rows += [(90, prose(900, 200), "x"), (90, prose(900, 200), "x"), (91, f"{prose(901, 60)} {prose(901, 60)}", "x")]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, least string").repartition(4)).collect()
+
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", lower(t)) for i, t, _ in rows if i and t}
+    for r in found:
+        assert r.first_doc_id < r.doc_id and r.n_words >= paragraphs.PART
+        assert words[r.doc_id][r.word:r.word + paragraphs.PART] == words[r.first_doc_id][r.first_word:r.first_word + paragraphs.PART]
+    runs = {}
+    for i in sorted(words):
+        for k in range(len(words[i]) - paragraphs.PASSAGE + 1):
+            runs.setdefault(tuple(words[i][k:k + paragraphs.PASSAGE]), []).append((i, k))
+    repeated = {(i, k) for places in runs.values() for i, k in places if i != places[0][0]}
+    assert len({i for i, _ in repeated}) > 30
+    for i, k in repeated:
+        assert any(r.doc_id == i and r.word < k + paragraphs.PASSAGE and k < r.word + r.n_words for r in found)
+    assert {r.doc_id for r in found} == {i for i, _ in repeated}
+    assert paragraphs.repeated_passages(none).count() == 0
+
+
 def test_bands_let_similar_paragraphs_collide():
     rows = paragraphs.tune_bands(0.75)
     assert 1 - (1 - 0.75 ** rows) ** paragraphs.BANDS >= paragraphs.RECALL > 1 - (1 - 0.75 ** (rows + 1)) ** paragraphs.BANDS
