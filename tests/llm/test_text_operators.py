@@ -234,6 +234,25 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_articles_inside_odd_wrappers(spark):
+    first, second, remark = prose(40, 60), prose(41, 70), prose(42, 65)
+    body, short = f"<h1>A headline</h1><p>{first}</p><p>{second}</p>", "<p>Sign up now</p>"
+    whole = f"A headline\n{first}\n{second}"
+    pages = [
+        (f'<article class="post social-science">{body}</article>', whole),
+        (f'<div class="has-sidebar"><article>{body}</article><div class="sidebar">{short}</div></div>', whole),
+        (f'<form action="/page"><nav><a href="/">Home</a></nav><main>{body}</main>{short}</form>', whole),
+        (f'<form><p>{first}</p><p>{second}</p><input><label>Your name</label></form>', f"{first}\n{second}"),
+        (f'<article>{body}</article><div class="feedback"><p>{remark}</p><p>{remark}</p></div>', whole),
+        (f'<article>{body}</article><div class="related-posts"><article><p>{remark}</p></article></div>', whole),
+        (f"<article>{body}</article><!-- left open <p>{remark}", whole),
+        ("<p>x</p>" + "<div " * 20000, None), ("<a '" * 20000, None), ("<div>" * 20000 + "</table>" * 20000, ""), ("", ""), (None, "")]
+    found = extract_main_text(spark.createDataFrame([(i, p) for i, (p, _) in enumerate(pages)], "page_id int, html string"))
+    texts = dict(map(tuple, found.select("page_id", "text").collect()))
+    assert {i: t for i, t in texts.items() if pages[i][1] is not None} == {i: t for i, (_, t) in enumerate(pages) if t is not None}
+    assert extract_main_text(spark.createDataFrame([], "page_id int, html string")).count() == 0
+
+
 def test_repeated_paragraphs_match_all_pairs(spark, docs, none):
     passage, rng = prose(20, 70), random.Random(4)
     rows = [(i, t) for i, t in TEXTS if i != 10]
