@@ -44,7 +44,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once. Documents without an id all stay."""
+    """Keep the document with the smallest id of each near-duplicate group, once.
+
+    Documents without an id all stay, and so do null and blank texts. Of rows that repeat an id, any one stays.
+    """
     extra = near_duplicates(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
@@ -54,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a word window of a benchmark item."""
+    """Drop documents that hold a word window of a benchmark item. Null and empty texts hold none and stay."""
     key = _new_name(docs, "key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     hit = find_contamination(keyed, read_text_table(spark, sf_dir, "benchmark"), id_col=key).where("contaminated").select(key).distinct()
@@ -62,14 +65,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and bring the text's length up to date."""
+    """Replace every secret by a mark, and bring the text's length up to date. Null and empty texts stay as they are."""
     spans = _new_name(docs, "secrets")
     clean = scan_secrets(docs, into=spans).withColumn("text", redact(F.col("text"), F.col(spans)))
     return (clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences with the word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    """Pack the documents into sequences with the word-level tokenizer in the folder that TOKENIZER_DIR names.
+
+    Null and empty texts take one token, the end mark.
+    """
     return pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
