@@ -34,11 +34,12 @@ COUNTED_FIELDS = ["ingested_at", "outcome", "action", "segment", "logged_at"]
 
 def landing_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
                    pattern: str | None = None) -> DataFrame:
-    """A stream over the landing files of ``table`` in ``folder`` (by default ``<table>.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    """A stream over the landing files of ``table`` in ``folder`` (by default ``<table>.parquet``, a file or a folder of files)."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # Braces make any name a pattern; a stream takes a single file by a pattern only.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern or f'{table}.parquet'}}}")
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,12 +54,13 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":  # other than that no batch has been written yet
             raise
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
+        return spark.createDataFrame([], schema)
 
 
 # --- current decisions ---------------------------------------------------------
@@ -133,7 +135,8 @@ def run_labelled_holdout(outcomes: DataFrame, holdout_current: DataFrame, out: s
 
 
 def labelled_holdout_table(spark: SparkSession, out: str, holdout_current: DataFrame) -> DataFrame:
-    outcomes = latest_by_key(spark.read.parquet(f"{out}/outcomes"), "decision_id", "batch_id").select("decision_id", "outcome")
+    found = _read_batches(spark, f"{out}/outcomes", SCHEMAS["holdout_outcomes"])
+    outcomes = latest_by_key(found, "decision_id", "batch_id").select("decision_id", "outcome")
     return clean_log(holdout_current.join(outcomes, "decision_id", "inner"))
 
 

@@ -42,6 +42,23 @@ def test_streams_without_rows_give_empty_results(spark, tmp_path):
     assert jobs.stream_daily_logged_costs(spark, str(tmp_path)).count() == 0
 
 
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    at = "timestamp'2026-01-01 00:00:00'"
+    rows = spark.range(40).selectExpr("id AS decision_id", "'1' AS action", "'male' AS segment", *[
+        f"'1' AS {c}" for c in ("balance", "size_a", "size_b", "ticket", "price", "slot", "channel")], f"{at} AS logged_at", f"{at} AS ingested_at", "'a' AS source_file")
+    rows.repartition(3).write.parquet(str(tmp_path / "holdout_log.parquet"))
+    outcomes = spark.range(10, 50).selectExpr("id AS decision_id", "'1' AS outcome", f"{at} AS recorded_at")
+    outcomes.repartition(3).write.parquet(str(tmp_path / "holdout_outcomes.parquet"))
+    found = jobs.stream_labelled_holdout(spark, str(tmp_path)).select("decision_id").collect()
+    assert sorted(r.decision_id for r in found) == list(range(10, 40))
+
+
+def test_labelled_holdout_without_outcomes_is_empty(spark, tmp_path):
+    for name in ("holdout_log", "holdout_outcomes"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.stream_labelled_holdout(spark, str(tmp_path)).count() == 0
+
+
 def test_replayed_batch_replaces_its_output(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "x int")
     path = str(tmp_path / "sink")
