@@ -73,7 +73,10 @@ def crossed(terms: tuple[str, ...] = DEFAULT_TERMS) -> Column:
 
 def crossed_unmerged(terms: tuple[str, ...] = DEFAULT_TERMS) -> Column:
     """All plain features, qualified by namespace, followed by the requested crosses."""
-    q = {ns: _qualified(ns) for ns in NAMESPACES}
+    return _crosses({ns: _qualified(ns) for ns in NAMESPACES}, terms)
+
+
+def _crosses(q: dict[str, Column], terms: tuple[str, ...]) -> Column:
     parts = [q["s"], q["a"], q["i"]]
     for t in terms:
         if len(t) == 2 and t[0] == t[1]:
@@ -108,15 +111,25 @@ def hash_features(cands: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     return cands.withColumn("features", hashed(F.col("features"), bits))
 
 
+def _crossed_once(cands: DataFrame, terms: tuple[str, ...]) -> DataFrame:
+    """Each candidate's ids and ``features``, unmerged. Names are qualified in a step of their own, so once and not for every cross."""
+    named = cands.select("decision_id", "action_index", *[_qualified(ns).alias(ns) for ns in NAMESPACES])
+    return named.select("decision_id", "action_index", _crosses({ns: F.col(ns) for ns in NAMESPACES}, terms).alias("features"))
+
+
+def _merged_rows(cands: DataFrame, key: str) -> DataFrame:
+    """One row per candidate and ``key``. Only a candidate that has a key twice is sorted and summed."""
+    features = F.col("features")
+    unique = F.size(F.array_distinct(features[key])) == F.size(features)
+    return cands.select("decision_id", "action_index", F.inline(F.when(unique, features).otherwise(merge_by(features, key))))
+
+
 def feature_rows(cands: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
     """One row per candidate and crossed feature, repeated names summed.
 
-    Exploding and summing with a grouped aggregation keeps the merge in
-    compiled code; the shuffle is keyed by candidate and feature, so no key
-    is hot.
+    ``cands`` has one row per candidate, so names are merged inside it and nothing is shuffled.
     """
-    rows = cands.select("decision_id", "action_index", F.inline(crossed_unmerged(terms)))
-    return rows.groupBy("decision_id", "action_index", F.col("name").alias("feature")).agg(F.sum("value").alias("value"))
+    return _merged_rows(_crossed_once(cands, terms), "name").withColumnRenamed("name", "feature")
 
 
 def hashed_rows(cands: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS, bits: int = DEFAULT_BITS) -> DataFrame:

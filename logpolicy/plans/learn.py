@@ -32,19 +32,18 @@ def limited_features(spark: SparkSession, root: str) -> DataFrame:
                        *[F.expr(f"slice({ns}, 1, n)").alias(ns) for ns in ("s", "a", "i")])
 
 
-def _symmetric_table(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """Symmetric training candidates written once, so crosses and fits read a short plan."""
-    return write_table(expand_candidates(training_clean(spark, root), symmetric=True), f"{job_dir(spark, job)}/candidates")
+def _symmetric(spark: SparkSession, root: str, n: int) -> DataFrame:
+    return limit_features(expand_candidates(training_clean(spark, root), symmetric=True), n)
 
 
 def crossed_features(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """Plain and crossed features of every candidate at limit 2, one row per feature."""
-    return feature_rows(limit_features(_symmetric_table(spark, root, "crossed_features"), n))
+    return feature_rows(_symmetric(spark, root, n))
 
 
 def hashed_features(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """Crossed features at limit 2 hashed into 2^18 slots, one row per candidate and slot."""
-    return hashed_rows(limit_features(_symmetric_table(spark, root, "hashed_features"), n))
+    return hashed_rows(_symmetric(spark, root, n))
 
 
 def table_cost_model_by_limit(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logpolicy.operators.candidates import expand_candidates, logged_rows
 from logpolicy.operators.evaluate import match_predictions, tag_run, uplift_intervals
+from logpolicy.operators.features import feature_rows
 from logpolicy.operators.prepare import (cast_project, clean_log, fill_by_group, fill_constants, filter_segment, select_by_prefix,
                                          union_segments)
 from logpolicy.operators.profile import decision_count, feature_levels
@@ -91,3 +92,13 @@ def test_policy_scores_are_the_mean_logged_costs(spark, data_dir):
     policy = fit_table_policy(spark, root).collect()
     assert len(policy) >= len(costs) > 0
     assert all(r.score == costs.get(tuple(r[k] for k in key), 0.0) for r in policy)
+
+
+def test_crosses_are_merged_inside_each_candidate(spark):
+    kind = "array<struct<name:string,value:double>>"
+    cands = spark.createDataFrame([(1, 0, [("x", 2.0), ("x", 3.0)], [("p", 1.0)], []), (2, 1, [("x", 2.0)], [], [])],
+                                  f"decision_id long, action_index int, s {kind}, a {kind}, i {kind}")
+    found = feature_rows(cands, ("ss", "sai"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.decision_id, r.feature): r.value for r in found.collect()} == {
+        (1, "s^x"): 5.0, (1, "a^p"): 1.0, (1, "s^x*s^x"): 19.0, (2, "s^x"): 2.0, (2, "s^x*s^x"): 4.0}
