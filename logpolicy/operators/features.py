@@ -134,6 +134,5 @@ def feature_rows(cands: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS) -> Da
 
 def hashed_rows(cands: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS, bits: int = DEFAULT_BITS) -> DataFrame:
     """One row per candidate and hash slot reached, colliding values summed (zero sums kept)."""
-    rows = cands.select("decision_id", "action_index", F.inline(crossed_unmerged(terms)))
-    return (rows.groupBy("decision_id", "action_index", hash_index(F.col("name"), bits).alias("index"))
-            .agg(F.sum("value").alias("value")))
+    index = F.transform("features", lambda f: F.struct(hash_index(f["name"], bits).alias("index"), f["value"].alias("value")))
+    return _merged_rows(_crossed_once(cands, terms).withColumn("features", index), "index")

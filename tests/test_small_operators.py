@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logpolicy.operators.candidates import expand_candidates, logged_rows
 from logpolicy.operators.evaluate import match_predictions, tag_run, uplift_intervals
-from logpolicy.operators.features import feature_rows
+from logpolicy.operators.features import feature_rows, hashed_rows
 from logpolicy.operators.prepare import (cast_project, clean_log, fill_by_group, fill_constants, filter_segment, select_by_prefix,
                                          union_segments)
 from logpolicy.operators.profile import decision_count, feature_levels
@@ -102,3 +102,6 @@ def test_crosses_are_merged_inside_each_candidate(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.decision_id, r.feature): r.value for r in found.collect()} == {
         (1, "s^x"): 5.0, (1, "a^p"): 1.0, (1, "s^x*s^x"): 19.0, (2, "s^x"): 2.0, (2, "s^x*s^x"): 4.0}
+    one_slot = hashed_rows(cands, ("ss",), bits=0)
+    assert "Exchange" not in one_slot._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, one_slot.collect())) == [(1, 0, 0, 25.0), (2, 1, 0, 6.0)]
