@@ -3,7 +3,7 @@
 Alternates two steps until nothing changes: every node hands its larger
 neighbours, then its smaller ones, to the smallest node it knows. The links turn
 into stars around each component's smallest node after a few rounds, about the
-logarithm of the longest path.
+logarithm of the longest path. Merge joins keep the links off the driver as well.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from logpolicy.llm.documents import written
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return (both.where("other > node").join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+    return (both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
             .where("a != b").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+    moved = links.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
     return moved.union(least.select("a", "least")).distinct()
 
 

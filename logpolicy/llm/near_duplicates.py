@@ -10,6 +10,9 @@ Documents with equal sets are one from the start. The others that meet and lie w
 the distance form clusters; links are then confirmed on the full sets inside each
 cluster. Crowded keys and clusters are cut into blocks, and pairs of blocks are
 compared by separate tasks, so none has to hold a whole group.
+
+All joins are merge joins: Spark estimates a table before its rows are multiplied by
+their keys, and would broadcast one that is far too large for that.
 """
 
 from __future__ import annotations
@@ -103,7 +106,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("id"), F.lit(1 << bits))
     words = (ids.select(F.shiftright(place, 6).alias("word"), place.alias("place"))
              .select("word", F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit")).groupBy("word").agg(F.expr("bit_or(bit)").alias("bits"))
-             .toPandas())  # at most 2^20 rows
+             .toArrow().to_pandas())  # at most 2^20 rows
     bitmap = np.zeros(1 << max(bits - 6, 0), np.uint64)
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint64)
 
@@ -116,14 +119,14 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def pack(texts: pd.Series) -> pd.Series:
         return pd.Series([pack_set(s) for i in range(0, len(texts), 500) for s in shingle_sets([(t or "").encode() for t in texts[i:i + 500]], WIDTH)])
 
-    return docs.where("id is not null").where(marked(place)).join(ids, "id", "left_semi").select("id", pack("text").alias("shingles"))
+    return docs.where("id is not null").where(marked(place)).join(ids.hint("merge"), "id", "left_semi").select("id", pack("text").alias("shingles"))
 
 
 def in_blocks(members: DataFrame, group: str, sizes: DataFrame, block: int) -> DataFrame:
     """``members`` with ``first`` and ``second`` block: each pair of members of a group shares such a pair of blocks."""
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    return (members.join(sizes, group).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (members.join(sizes.hint("merge"), group).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}).drop("own", "other", "size"))
 
 
@@ -163,6 +166,17 @@ def confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(_links(rows["id"].to_numpy(), near), columns=["a", "b"]).astype("int64")
 
 
+def key_members(distinct: DataFrame) -> DataFrame:
+    """The signatures that meet under each key, in pairs of blocks; ``distinct`` has ``(id, signature)``."""
+    @F.pandas_udf("array<long>")
+    def keys(signed: pd.Series) -> pd.Series:
+        return pd.Series(list(chunk_keys(np.frombuffer(b"".join(signed), np.uint16).reshape(len(signed), SYMBOLS))))
+
+    filed = distinct.select("id", F.explode(keys("signature")).alias("key"))
+    crowded = filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return in_blocks(filed, "key", crowded, KEY_BLOCK).join(distinct.select("id", "signature").hint("merge"), "id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for every document.
 
@@ -176,14 +190,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # The smallest document of each distinct set stands for all documents with that set.
     distinct = written(with_id.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "distinct_sets")
 
-    @F.pandas_udf("array<long>")
-    def keys(signed: pd.Series) -> pd.Series:
-        return pd.Series(list(chunk_keys(np.frombuffer(b"".join(signed), np.uint16).reshape(len(signed), SYMBOLS))))
-
-    filed = distinct.select("id", F.explode(keys("signature")).alias("key"))
-    crowded = filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = in_blocks(filed, "key", crowded, KEY_BLOCK).join(distinct.select("id", "signature"), "id")
-
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest, last = None, None
         for batch in batches:
@@ -197,15 +203,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame(_meet(rest), columns=["a", "b"]).astype("int64")
 
     order = ["key", "first", "second"]
-    met = members.repartition(*order).sortWithinPartitions(*order).mapInPandas(meet, "a long, b long")
+    met = key_members(distinct).repartition(*order).sortWithinPartitions(*order).mapInPandas(meet, "a long, b long")
     clusters = written(components(met).toDF("id", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    whole = in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(_sets_of(texts, clusters.select("id")), "id")
+    whole = in_blocks(clusters, "cluster", sizes, CLUSTER_BLOCK).join(_sets_of(texts, clusters.select("id")).hint("merge"), "id")
     links = whole.groupBy("cluster", "first", "second").applyInPandas(confirmed_links, "a long, b long")
     # Equal ids with different texts, and equal texts with different ids, connect as well.
-    same = with_id.select("id", "digest").join(distinct.select("digest", F.col("id").alias("b")), "digest").select(F.col("id").alias("a"), "b").where("a != b")
+    same = with_id.select("id", "digest").join(distinct.select("digest", F.col("id").alias("b")).hint("merge"), "digest").select(F.col("id").alias("a"), "b").where("a != b")
     roots = components(links.union(same)).toDF("id", "root")
-    return sets.join(roots, "id", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
+    return sets.join(roots.hint("merge"), "id", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

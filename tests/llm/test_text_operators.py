@@ -125,6 +125,14 @@ def test_near_duplicates_share_the_smallest_id(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicate_keys_are_never_broadcast(spark, capsys):
+    signed = spark.createDataFrame([(i, bytes(128)) for i in range(3)], "id long, signature binary")
+    members = near_duplicates.key_members(signed)
+    assert members.count() == 3 * 64
+    members.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(900, 901), (901, 901)], "a long, b long"))
     assert dict(components(links).collect()) == {**dict.fromkeys(range(201), 0), 900: 900, 901: 900}
