@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without an id all stay, and so do null and blank texts. Of rows that repeat an id, any one stays.
     """
     extra = near_duplicates(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra.hint("merge"), "doc_id", "left_anti").select(docs.columns)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
@@ -61,7 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     key = _new_name(docs, "key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     hit = find_contamination(keyed, read_text_table(spark, sf_dir, "benchmark"), id_col=key).where("contaminated").select(key).distinct()
-    return keyed.join(hit, key, "left_anti").select(docs.columns)
+    return keyed.join(hit.hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
