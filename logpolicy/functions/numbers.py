@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+WHOLE_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def trim_space(c: Column) -> Column:
@@ -24,14 +24,12 @@ def trim_space(c: Column) -> Column:
 
 def parse_decimal(c: Column) -> Column:
     """Text to double by the strict decimal rule; null when it does not parse."""
-    t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))  # the cast skips white space
 
 
 def parse_whole(c: Column, to: str = "int") -> Column:
     """Text to a whole number by the strict rule; null when it does not parse or overflows."""
-    t = trim_space(c)
-    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast(to))
+    return F.when(c.rlike(WHOLE_PATTERN), c.try_cast(to))
 
 
 def plain_double(c: Column) -> Column:

@@ -23,21 +23,18 @@ REPORT_COLUMNS = ["n", "pred_type", "total_user", "avg_loss_ips", "avg_loss_0",
                   "avg_loss_only_matched", "match_rate"]
 
 
-def parse_prediction_value(value: Column) -> tuple[Column, Column]:
-    """Position and id of a prediction line; both null unless the first two fields are whole numbers."""
-    parts = F.split(value, " ")
-    pos = parse_whole(F.get(parts, 0), "int")
-    pid = parse_whole(F.get(parts, 1), "bigint")
-    ok = pos.isNotNull() & pid.isNotNull()
-    return F.when(ok, pos), F.when(ok, pid)
+def prediction_fields(value: Column) -> tuple[Column, Column]:
+    """The texts of position and id in a prediction line, its first two fields."""
+    return F.substring_index(value, " ", 1), F.split_part(value, F.lit(" "), F.lit(2))
 
 
 def parse_predictions(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no", "n", "pred_type")) -> DataFrame:
     """Lines that carry a position and an id; blank, one-field and non-numeric lines drop out."""
-    pos, pid = parse_prediction_value(F.col("value"))
+    pos, pid = prediction_fields(F.col("value"))
     cols = [c for c in keep if c in lines.columns]
-    return (lines.select(*cols, pos.alias("action_index"), pid.alias("decision_id"))
-            .filter(F.col("action_index").isNotNull()))
+    # Runs have many lines, so patterns are compared once: lines that pass hold whole numbers only.
+    return (lines.where(parse_whole(pos, "int").isNotNull() & parse_whole(pid, "bigint").isNotNull())
+            .select(*cols, pos.try_cast("int").alias("action_index"), pid.try_cast("bigint").alias("decision_id")))
 
 
 def split_of(pred_type: Column) -> Column:

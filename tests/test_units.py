@@ -121,6 +121,12 @@ def test_prediction_lines_that_do_not_parse_are_dropped(spark):
     assert [(r.action_index, r.decision_id) for r in out] == [(1, 5), (3, 6), (0, 8)]
 
 
+def test_prediction_lines_are_compared_with_each_pattern_once(spark, capsys):
+    parse_predictions(spark.range(9).selectExpr("1 AS n", "'test' AS pred_type", "concat('0 ', id) AS value")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("RLIKE") == 2 and "regexp_replace" not in plan
+
+
 # Golden report rows: N decisions, matched successes and failures, expected IPS loss and match rate.
 GOLDEN = [
     (891, 134, 64, -0.235690, 0.222222), (891, 100, 27, -0.245791, 0.142536), (418, 58, 85, 0.193780, 0.342105),
