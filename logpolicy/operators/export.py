@@ -11,6 +11,8 @@ shuffle.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from logpolicy.functions.numbers import trim_space
 from logpolicy.functions.tokens import FEATURE_TYPE
 from logpolicy.spec import ACTIONS, DEFAULT_SPEC, LogSpec
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN, VALUED_PATTERN = f"^{_NUMBER}", f"^.*:{_NUMBER}"
 SHARED_PATTERN = r"^shared (-?[0-9]+)\|s"
 CHUNK_LINES = 1 << 16
 
@@ -62,9 +65,9 @@ def parse_tokens(text: Column) -> Column:
 
     def to_feature(t):
         has = t.contains(":")
-        num = F.regexp_extract(t, r"^(.*):([^:]*)$", 2)
-        name = F.when(has, F.regexp_extract(t, r"^(.*):([^:]*)$", 1)).otherwise(t)
-        value = F.when(has, F.when(num.rlike(NUMBER_PATTERN), num.try_cast("double"))).otherwise(F.lit(1.0))
+        num = F.substring_index(t, ":", -1)
+        name = F.when(has, t.substr(F.lit(1), F.length(t) - F.length(num) - 1)).otherwise(t)
+        value = F.when(~has, F.lit(1.0)).when(t.rlike(VALUED_PATTERN), num.try_cast("double"))
         return F.struct(name.alias("name"), value.alias("value"))
 
     return F.filter(F.transform(toks, to_feature), lambda f: f["value"].isNotNull()).cast(FEATURE_TYPE)
@@ -81,29 +84,36 @@ def _record_lines(text: Column) -> tuple[Column, Column]:
 
 
 def _candidate_structs(later: Column, actions: tuple[str, ...]) -> Column:
-    """For each action that a record's lines name, its position, label and features."""
-    structs = []
-    for i, a in enumerate(actions):
-        line = F.get(F.filter(later, lambda x: x.contains("|i ") & (line_action(x) == a)), 0)
+    """For each action that a record's lines name, its position, label and features.
+
+    The lines, and then each action's first line, are bound by a function, so that they are found once and not for every field.
+    """
+    def candidate(i: int, a: str, line: Column) -> Column:
         has_label = line.rlike(LABEL_PATTERN)
 
-        def num(g: int, line: Column = line) -> Column:
+        def num(g: int) -> Column:
             return F.regexp_extract(line, LABEL_PATTERN, g)
 
-        structs.append(F.when(line.isNotNull(), F.struct(
+        return F.struct(
             F.lit(i).alias("action_index"),
             F.when(has_label, 1).otherwise(0).alias("action_chosen"),
             F.when(has_label & num(2).rlike(NUMBER_PATTERN), num(2).try_cast("double")).alias("cost"),
             F.when(has_label & num(3).rlike(NUMBER_PATTERN), num(3).try_cast("double")).alias("prob"),
             parse_tokens(F.regexp_extract(line, r"\|a (.*)\|i ", 1)).alias("a"),
-            F.array(F.struct(F.lit(a).alias("name"), F.lit(1.0).alias("value"))).alias("i"),
-        )))
-    return F.filter(F.array(*structs), lambda x: x.isNotNull())
+            F.array(F.struct(F.lit(a).alias("name"), F.lit(1.0).alias("value"))).alias("i"))
+
+    def first_named(lines: Column, a: str) -> Column:
+        return F.slice(F.filter(lines, lambda x: x.contains("|i ") & (line_action(x) == a)), 1, 1)
+
+    def found(lines: Column) -> Column:
+        return F.flatten(F.array(*[F.transform(first_named(lines, a), partial(candidate, i, a)) for i, a in enumerate(actions)]))
+
+    return F.flatten(F.transform(F.array(later), found))
 
 
 def _header(text: Column) -> tuple[Column, Column]:
     """A record's id and its shared features."""
-    first = F.get(F.split(text, "\n"), 0)
+    first = F.substring_index(text, "\n", 1)
     return (F.regexp_extract(first, SHARED_PATTERN, 1).try_cast("bigint"),
             parse_tokens(F.regexp_extract(first, SHARED_PATTERN + r"(.*)$", 2)))
 
@@ -116,8 +126,10 @@ def parse_records(records: DataFrame, actions: tuple[str, ...] = ACTIONS) -> Dat
     """
     did, shared = _header(F.col("text"))
     rows = _candidate_structs(_record_lines(F.col("text"))[1], actions)
-    return (records.select("source_file", "first_line", did.alias("decision_id"), shared.alias("s"), F.explode(rows).alias("r"))
+    return (records.select("source_file", "first_line", did.alias("decision_id"), shared.alias("s"), rows.alias("rows"))
             .filter(F.col("decision_id").isNotNull())
+            # A plain explode would first filter by the rows, and parse every record again for that.
+            .select("source_file", "first_line", "decision_id", "s", F.explode_outer("rows").alias("r")).where("r is not null")
             .select("source_file", "first_line", "decision_id", "r.action_index", "r.action_chosen", "r.cost",
                     "r.prob", "s", "r.a", "r.i"))
 

@@ -127,6 +127,14 @@ def test_prediction_lines_are_compared_with_each_pattern_once(spark, capsys):
     assert plan.count("RLIKE") == 2 and "regexp_replace" not in plan
 
 
+def test_record_lines_are_split_once(spark, capsys):
+    text = "shared 7|s x:1.5 y:z \n|a price:3 |i 1 \n2:-1:0.25 |a price:4 |i 2 \n|a |i 2 "
+    rows = parse_records(spark.createDataFrame([("f", 1, text)], "source_file string, first_line long, text string"))
+    assert [(r.action_index, r.action_chosen, r.cost, r.prob, r.a[0].value) for r in rows.collect()] == [(0, 0, None, None, 3.0), (1, 1, -1.0, 0.25, 4.0)]
+    rows.explain()
+    assert capsys.readouterr().out.count("split(text") <= 2
+
+
 # Golden report rows: N decisions, matched successes and failures, expected IPS loss and match rate.
 GOLDEN = [
     (891, 134, 64, -0.235690, 0.222222), (891, 100, 27, -0.245791, 0.142536), (418, 58, 85, 0.193780, 0.342105),
