@@ -10,11 +10,13 @@ table of transitions is ordered by context, nearest byte first, and cut into ran
 that a range holds nearly all it needs at every length. Blocks send their distinct
 transitions to the ranges and get the chances back. Only the few contexts that a cut
 runs through are summed beforehand and sent to all.
+
+A block's text is handled a few megabytes at a time, so a task needs little memory
+whatever the size of the table.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,37 +27,44 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpolicy.llm.documents import column_hash_share, read_text_table, written
-from logpolicy.llm.shingles import FOLD, mix, word_hashes
+from logpolicy.llm.documents import blocks_of, column_hash_share, read_text_table, release_memory, written
+from logpolicy.llm.shingles import BYTES, FOLD, mix, word_hashes
 
 ORDER = 7
 #: The nearest bytes of a context by their number, as the highest digits of a transition; and the same with the byte that follows.
 CONTEXT = [np.uint64((1 << 64) - (1 << 64 - 8 * k)) for k in range(ORDER + 1)]
 TRANSITION = [c | np.uint64(0xFF) for c in CONTEXT]
 #: Bytes of text whose distinct words are handled together.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
+#: Bytes of a block whose transitions are held at once where their order does not matter.
+CHUNK_BYTES = 2_000_000
 #: Stands for the end of a document; no word holds it.
 END = b"\n"
 #: Transitions of each block that help to place the cuts.
 SAMPLE = 256
 
 
-def _transitions(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each piece and the blank after it, below the ``ORDER`` bytes before it, nearest highest; and the piece it belongs to.
+def _transitions(pieces: list[bytes], nearest: tuple[int, int] = (0, 256)) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each piece and the blank after it, below the ``ORDER`` bytes before it, nearest highest; and the number of each piece's.
 
-    A blank before the piece is its first context; bytes before that blank are zero.
+    A blank before the piece is its first context; bytes before that blank are zero. Only transitions whose ``nearest`` byte
+    lies in that range are given.
     """
-    data = np.frombuffer(b"".join(b"\0" * (ORDER - 1) + b" " + p + b" " for p in pieces), np.uint8)
     sizes = np.array([len(p) + 1 for p in pieces], np.int64)
-    inside = np.ones(len(data), bool)
-    inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
-    out = data[ORDER:].astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        digit = data[ORDER - back:-back].astype(np.uint64)
-        digit <<= np.uint64(64 - 8 * back)
-        out |= digit
-    del digit
-    return out[inside[ORDER:]], np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+    if not len(sizes):
+        return np.zeros(0, np.uint64), sizes
+    data = b"".join(b"\0" * (ORDER - 1) + b" " + p + b" " for p in pieces)
+    # Eight bytes from each place on, as one number whose highest digit is the last byte.
+    eight = np.ndarray(len(data) - ORDER, "<u8", data, strides=(1,))
+    inside = np.ones(len(eight), bool)
+    inside[((np.cumsum(sizes + ORDER) - ORDER)[:-1, None] + np.arange(ORDER)).ravel()] = False
+    if nearest != (0, 256):
+        inside &= np.frombuffer(data, np.uint8)[ORDER - 1:-1] - np.uint8(nearest[0]) < nearest[1] - nearest[0]
+    keys = eight[inside]
+    last = keys >> np.uint64(56)
+    keys <<= np.uint64(8)
+    keys |= last
+    return keys, sizes
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +125,11 @@ def log_chances(wanted: np.ndarray, counts: np.ndarray, shared: list[tuple[np.nd
 
 
 def shared_contexts(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the transitions and counts of the contexts that a cut runs through."""
+    """For each length, the transitions and counts of the contexts that a cut runs through. ``keys`` are in order."""
     for length in range(ORDER):
-        contexts = np.unique(cuts & CONTEXT[length])
-        place, cut = _find(contexts, keys & CONTEXT[length])
-        keys, counts, place = keys[cut], counts[cut], place[cut]  # a longer context is cut only if the shorter one is
-        n = np.bincount(place << 8 | (keys & np.uint64(0xFF)).astype(np.int64), counts, 256 * len(contexts)).astype(np.int64)
+        contexts = np.unique(cuts[cuts & CONTEXT[length] != cuts] & CONTEXT[length])
+        spans = zip(np.searchsorted(keys, contexts), np.searchsorted(keys, contexts | ~CONTEXT[length], "right"))
+        n = np.array([np.bincount(keys[i:j].astype(np.uint8), counts[i:j], 256) for i, j in spans], np.int64).ravel()
         some = np.flatnonzero(n)
         yield length, contexts[some >> 8] | (some & 0xFF).astype(np.uint64), n[some]
 
@@ -145,57 +153,85 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, held_out_col: str)
                 rows = batch.iloc[where]
                 yield pd.DataFrame({
                     "block": [block], "ids": [rows["id"].tolist()], "held_out": [rows["held_out"].tolist()],
-                    "sizes": [np.bincount(owner, minlength=len(where))], "codes": [codes.tobytes()], "words": [" ".join(coded.dictionary.to_pylist())],
+                    "sizes": [np.bincount(owner, minlength=len(where))], "codes": [_packed(codes)], "words": [" ".join(coded.dictionary.to_pylist())],
                     "trained": [np.bincount(codes[learns[owner]], minlength=len(coded.dictionary)).astype(np.int64).tobytes()]})
                 block += 1
+            release_memory()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(held_out_col).alias("held_out"))
     return rows.mapInPandas(encode, "block long, ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, words string, trained binary")
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().split(b" ")
-
-
 def _texts(block: tuple) -> tuple[list[bytes], np.ndarray]:
     """The block's documents, with one blank between words, and how often training has each."""
-    words = pa.array(block.words.split(" "), pa.large_string()).take(pa.array(np.frombuffer(block.codes, np.uint32)))
+    words = pa.array(block.words.split(" "), pa.large_string()).take(pa.array(_unpacked(block.codes, np.uint32)))
     texts = pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *block.sizes]).astype(np.int32), words), pa.scalar(" ", pa.large_string()))
-    return [t.encode() for t in texts.to_pylist()], 1 - np.array(block.held_out, np.int64)
+    return texts.cast(pa.large_binary()).to_pylist(), 1 - np.array(block.held_out, np.int64)
 
 
-def _distinct(block: tuple) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The block's distinct transitions in order, and how often training has each; for all, the document and the place among the distinct ones.
+def _distinct(texts: list[bytes], trained: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct transitions of all texts in order, and how often training has each.
 
-    They come in a few ranges, one after the other, so that only one is sorted at a time.
+    They come in a few ranges of the nearest byte, one after the other, so that only one is sorted at a time.
     """
-    texts, trained = _texts(block)
-    all_keys, all_docs = _transitions(texts)
-    some = np.sort(all_keys[::997])
-    edges = np.unique(some[[len(some) // 4, len(some) // 2, 3 * len(some) // 4]])
-    for n in range(len(edges) + 1):
-        inside = all_keys >= edges[n - 1] if n else np.ones(len(all_keys), bool)
-        if n < len(edges):
-            inside &= all_keys < edges[n]
-        keys, doc = all_keys[inside], all_docs[inside]
-        if len(keys):
-            order = np.argsort(keys)
-            keys, doc = keys[order], doc[order]
-            first = _runs(keys)
-            yield keys[first], np.add.reduceat(trained[doc], first), doc, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    learned, others = [t for t, n in zip(texts, trained) if n], [t for t, n in zip(texts, trained) if not n]
+    some = np.sort(np.frombuffer(b"".join(texts[::16]), np.uint8))
+    edges = sorted({0, 256, *(int(some[len(some) * n // 8]) for n in range(1, 8))})
+    for nearest in zip(edges, edges[1:]):
+        keys, rest = (np.sort(_transitions(t, nearest)[0]) for t in (learned, others))
+        first = _runs(keys)
+        keys, counts, rest = keys[first], np.diff(np.append(first, len(keys))), rest[_runs(rest)]
+        rest = rest[~_find(keys, rest)[1]]
+        place = np.searchsorted(keys, rest)
+        yield np.insert(keys, place, rest), np.insert(counts, place, 0)
+
+
+def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """A place below ``size``, a power of two, for each key; another one at each level."""
+    return (keys * BYTES[level % 256] >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def value_tables(keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The values of distinct keys, filed by hash; where keys meet, the place holds no number and the next table has them."""
+    tables = []
+    while len(keys):
+        table = np.full(1 << max(len(keys).bit_length(), 10), np.nan, np.float32)
+        slots, order, last = _slots(keys, len(tables), len(table)), np.arange(len(keys), dtype=np.int32), np.zeros(len(table), np.int32)
+        last[slots] = order
+        table[slots] = values
+        table[slots[last[slots] != order]] = np.nan
+        tables.append(table)
+        left = np.isnan(table[slots])
+        keys, values = keys[left], values[left]
+    return tables
+
+
+def look_up(wanted: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """The value of each wanted key; the tables must hold them all."""
+    out, left = np.full(len(wanted), np.nan, np.float32), np.arange(len(wanted))
+    for level, table in enumerate(tables):
+        found = table[_slots(wanted, level, len(table))]
+        out[left] = found
+        missing = np.isnan(found)
+        left, wanted = left[missing], wanted[missing]
+    return out
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Values byte by byte, all first bytes first: in order, they differ in few of them."""
-    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return np.frombuffer(planes.reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
 
 
 def _cuts(blocks: DataFrame, parts: int) -> np.ndarray:
-    """Transitions that cut the table into about ``parts`` ranges of like size; contexts of full length stay whole."""
+    """Transitions that cut the table into about ``parts`` ranges of like size; contexts of full length stay whole.
+
+    Near each even place, the cut is where the nearest bytes differ most, so that it runs through few and short contexts.
+    """
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
@@ -203,22 +239,32 @@ def _cuts(blocks: DataFrame, parts: int) -> np.ndarray:
                 yield pd.DataFrame({"key": keys[np.argsort(mix(keys + np.uint64(b.block)))[:SAMPLE]].astype(np.int64)})
 
     keys = np.sort(blocks.mapInPandas(sample, "key long").toPandas()["key"].to_numpy(np.int64).astype(np.uint64))  # SAMPLE rows for each block
-    return np.unique(keys[np.arange(1, parts) * len(keys) // parts] & CONTEXT[ORDER]) if len(keys) else keys
+    around, cuts = max(len(keys) // (4 * parts), 1), []
+    for at in range(len(keys) // parts, len(keys), max(len(keys) // parts, 1)):
+        some = keys[max(at - around, 0):at + around + 1]
+        if len(some) > 1:
+            n = np.argmax(some[1:] ^ some[:-1])
+            cuts.append(next((some[n + 1] & c for c in CONTEXT if some[n + 1] & c > some[n]), some[n + 1] & CONTEXT[ORDER]))
+    return np.unique(np.array(cuts, np.uint64))
 
 
 def byte_chances(blocks: DataFrame) -> DataFrame:
-    """Log10 probabilities of each block's distinct transitions in order, as ``(block, part, logs)``."""
-    cuts = _cuts(blocks, -(-blocks.count() // 2))
+    """Log10 probabilities of each block's distinct transitions, as ``(block, part, keys, logs)``."""
+    cuts = _cuts(blocks, 2 * blocks.count() or 1)
 
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
                 texts, trained = _texts(b)
-                learned = [t for t, n in zip(texts, trained) if n]
-                for at in range(0, len(learned), 500):
-                    keys, _ = _transitions(learned[at:at + 500])
-                    for length, keys, n in shared_contexts(keys, np.ones(len(keys), np.int8), cuts):
-                        yield pd.DataFrame({"length": length, "key": keys.astype(np.int64), "n": n})
+                learned, sums = [t for t, n in zip(texts, trained) if n], []
+                for part in blocks_of([len(t) for t in learned], CHUNK_BYTES):
+                    keys = np.sort(_transitions(learned[part])[0])
+                    first = _runs(keys)
+                    shares = shared_contexts(keys[first], np.diff(np.append(first, len(keys))), cuts)
+                    sums += [pd.DataFrame({"length": length, "key": k.astype(np.int64), "n": n}) for length, k, n in shares]
+                if sums:
+                    yield pd.concat(sums).groupby(["length", "key"], as_index=False)["n"].sum()
+                release_memory()
 
     found = blocks.mapInPandas(share, "length int, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n")).toPandas() if len(cuts) else None
     levels = [(np.zeros(0, np.uint64), np.zeros(0)) for _ in range(ORDER)]
@@ -229,23 +275,30 @@ def byte_chances(blocks: DataFrame) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                keys, counts = map(np.concatenate, zip(*((k, n) for k, n, *_ in _distinct(b))))
-                ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-                spans = [(p, i, j) for p, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
-                yield pd.DataFrame({"block": b.block, "part": [p for p, *_ in spans], "keys": [_packed(keys[i:j]) for _, i, j in spans],
-                                    "trained": [_packed(counts[i:j]) for _, i, j in spans]})
+                for keys, counts in _distinct(*_texts(b)):
+                    ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+                    spans = [(p, i, j) for p, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
+                    yield pd.DataFrame({"block": b.block, "part": [p for p, *_ in spans], "keys": [_packed(keys[i:j]) for _, i, j in spans],
+                                        "trained": [_packed(counts[i:j]) for _, i, j in spans]})
+                release_memory()
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         part = int(group["part"].iloc[0])
-        sent = [_unpacked(k, np.uint64) for k in group["keys"]]
-        keys, counts = _sums(np.concatenate(sent), np.concatenate([_unpacked(t, np.int64) for t in group["trained"]]))
+        keys = np.sort(np.concatenate([_unpacked(k, np.uint64) for k in group["keys"]]))
+        keys = keys[_runs(keys)]
+        counts, places = np.zeros(len(keys), np.int64), []
+        for k, trained in zip(group["keys"], group["trained"]):
+            places.append(np.searchsorted(keys, _unpacked(k, np.uint64)).astype(np.int32))
+            counts[places[-1]] += _unpacked(trained, np.int64)
         near = cuts[max(part - 1, 0):part + 1]
         own = [np.isin(k & CONTEXT[length], near & CONTEXT[length]) for length, (k, _) in enumerate(shared.value)]
         logs = log_chances(keys, counts, [(k[o], n[o]) for o, (k, n) in zip(own, shared.value)]).astype(np.float32)
-        return pd.DataFrame({"block": group["block"], "part": part, "logs": [_packed(logs[np.searchsorted(keys, k)]) for k in sent]})
+        out = pd.DataFrame({"block": group["block"], "part": part, "keys": group["keys"], "logs": [_packed(logs[p]) for p in places]})
+        release_memory()
+        return out
 
     return (blocks.mapInPandas(send, "block long, part long, keys binary, trained binary")
-            .groupBy("part").applyInPandas(answer, "block long, part long, logs binary"))
+            .groupBy("part").applyInPandas(answer, "block long, part long, keys binary, logs binary"))
 
 
 def training_counts(blocks: DataFrame) -> DataFrame:
@@ -286,30 +339,31 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = written(training_counts(blocks), "word_counts")
     sums = counts.agg(F.sum("distinct"), F.sum("total")).first()
     distinct, total = sums[0] or 0, sums[1] or 0
-    answers = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("answers"))
-    chances = byte_chances(blocks).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "logs"))).alias("chances"))
     parts = -(-blocks.count() // 4) or 1
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for b in batch.itertuples():
-                words = _words(b.words)
-                part = word_hashes([b.words.encode()], fold=False)[0] % np.uint64(parts)
-                seen = np.zeros(len(words), np.int64)
-                for a in b.answers:
-                    seen[part == a["part"]] = np.frombuffer(a["counts"], np.int64)
-                chances, logs = np.concatenate([_unpacked(c["logs"], np.float32) for c in b.chances]), np.zeros(len(b.ids))
-                for keys, _, owner, place in _distinct(b):
-                    logs += np.bincount(owner, chances[place], len(b.ids))
-                    chances = chances[len(keys):]
-                codes = np.frombuffer(b.codes, np.uint32)
-                doc = np.repeat(np.arange(len(b.ids)), b.sizes)
-                add = lambda values: np.bincount(doc, values[codes], len(b.ids))
-                yield pd.DataFrame({"id": pd.array(b.ids, "Int64"), "held_out": b.held_out, "n_tokens": b.sizes, "n_known": add((seen > 0).astype(float)).astype(np.int64),
-                                    "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": logs})
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        b = next(block.itertuples())
+        words, seen = word_hashes([b.words.encode()], fold=False)[0] % np.uint64(parts), np.zeros(len(b.words.split(" ")), np.int64)
+        for a in answers[answers["counts"].notna()].itertuples():
+            seen[words == a.part] = np.frombuffer(a.counts, np.int64)
+        chances = answers[answers["logs"].notna()]
+        tables = value_tables(*(np.concatenate([_unpacked(x, kind) for x in chances[name]]) for name, kind in (("keys", np.uint64), ("logs", np.float32))))
+        texts, logs = _texts(b)[0], []
+        for some in blocks_of([len(t) for t in texts], CHUNK_BYTES):
+            keys, sizes = _transitions(texts[some])
+            logs.append(np.add.reduceat(look_up(keys, tables).astype(float), np.cumsum(sizes) - sizes))
+        codes, doc = _unpacked(b.codes, np.uint32), np.repeat(np.arange(len(b.ids)), b.sizes)
+        add = lambda values: np.bincount(doc, values[codes], len(b.ids))
+        out = pd.DataFrame({"id": pd.array(b.ids, "Int64"), "held_out": b.held_out, "n_tokens": b.sizes, "n_known": add((seen > 0).astype(float)).astype(np.int64),
+                            "train_tokens": total, "base_score": add(np.log10((seen + 1) / (total + distinct + 1))), "score": np.concatenate(logs)})
+        del tables
+        release_memory()
+        return out
 
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.join(answers, "block").join(chances, "block").mapInPandas(score, schema).withColumnRenamed("id", id_col)
+    answers = counts.select("block", "part", "counts").unionByName(byte_chances(blocks), allowMissingColumns=True)
+    # Each block meets its answers in a sorted shuffle, so that Spark holds those of one block at a time.
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ All words, credentials and benchmark items here are invented for the tests.
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -319,3 +320,19 @@ def test_repeated_passages_are_found_wherever_lines_break(spark, docs, none):
 def test_bands_let_similar_paragraphs_collide():
     rows = paragraphs.tune_bands(0.75)
     assert 1 - (1 - 0.75 ** rows) ** paragraphs.BANDS >= paragraphs.RECALL > 1 - (1 - 0.75 ** (rows + 1)) ** paragraphs.BANDS
+
+
+def test_byte_model_holds_a_part_of_a_block_at_a_time():
+    texts = [prose(i, 300).encode() for i in range(1500)]
+    keys, sizes = text_model._transitions(texts)
+    every, counts = np.unique(keys, return_counts=True)
+    del keys
+    tracemalloc.start()
+    try:
+        found = [(k, n) for k, n in text_model._distinct(texts, np.ones(len(texts), int))]
+        assert tracemalloc.get_traced_memory()[1] < 14 * sizes.sum()
+    finally:
+        tracemalloc.stop()
+    assert (np.concatenate([k for k, _ in found]) == every).all() and (np.concatenate([n for _, n in found]) == counts).all()
+    values = np.arange(len(every), dtype=np.float32)
+    assert (text_model.look_up(every[::-1], text_model.value_tables(every, values)) == values[::-1]).all()
