@@ -6,10 +6,10 @@ when one of its lines names that decision with its logged position.  The
 report estimates the policy's loss by inverse-propensity weighting of the
 matched costs.
 
-Plan shape: predictions and logged decisions are joined once on
-``(split, decision_id, action_index)``; repeated lines are collapsed by an
-aggregation whose keys include the join keys, so it reuses the join's
-partitioning; per-run metrics are then a small aggregation.
+Plan shape: predictions are shuffled once, by decision and position, and the
+runs that agree on a position are packed into one row of a few numbers, which
+also collapses repeated lines. These rows are joined with the log and unpacked
+for the matched decisions only; per-run metrics are then a small aggregation.
 """
 
 from __future__ import annotations
@@ -17,24 +17,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpolicy.functions.numbers import parse_whole
-
 REPORT_COLUMNS = ["n", "pred_type", "total_user", "avg_loss_ips", "avg_loss_0", "total_N",
                   "avg_loss_only_matched", "match_rate"]
 
 
+#: A whole number as a field between single spaces; other white space may stand around it.
+_WHOLE_FIELD = r"[\t\n\x0B\f\r]*[+-]?[0-9]+[\t\n\x0B\f\r]*"
+#: Feature limits whose runs are packed into one number, with a bit for each limit and training set.
+_PACKED = 8
+
+
 def prediction_fields(value: Column) -> tuple[Column, Column]:
-    """The texts of position and id in a prediction line, its first two fields."""
-    return F.substring_index(value, " ", 1), F.split_part(value, F.lit(" "), F.lit(2))
+    """The texts of position and id in a prediction line that has both, its first two fields."""
+    return F.substring_index(value, " ", 1), F.substring_index(F.substring_index(value, " ", 2), " ", -1)
 
 
 def parse_predictions(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no", "n", "pred_type")) -> DataFrame:
     """Lines that carry a position and an id; blank, one-field and non-numeric lines drop out."""
     pos, pid = prediction_fields(F.col("value"))
     cols = [c for c in keep if c in lines.columns]
-    # Runs have many lines, so patterns are compared once: lines that pass hold whole numbers only.
-    return (lines.where(parse_whole(pos, "int").isNotNull() & parse_whole(pid, "bigint").isNotNull())
-            .select(*cols, pos.try_cast("int").alias("action_index"), pid.try_cast("bigint").alias("decision_id")))
+    # Runs have many lines, so each pattern is compared once, with the line as it is. Numbers out of range do not cast.
+    whole = F.col("value").rlike(f"^{_WHOLE_FIELD} ") & F.col("value").rlike(f"^[^ ]* {_WHOLE_FIELD}( |$)")
+    return (lines.where(whole).select(*cols, pos.try_cast("int").alias("action_index"), pid.try_cast("bigint").alias("decision_id"))
+            .where("action_index is not null and decision_id is not null"))
 
 
 def split_of(pred_type: Column) -> Column:
@@ -54,11 +59,21 @@ def match_predictions(preds: DataFrame, logged: DataFrame, extra: tuple[str, ...
     ``logged`` has ``split, decision_id, action_index, cost`` and any ``extra``
     columns to carry.  Repeated lines collapse.
     """
-    p = preds.select("n", "pred_type", split_of(F.col("pred_type")).alias("split"), "decision_id", "action_index")
-    j = p.join(logged, ["split", "decision_id", "action_index"], "inner")
-    carried = ["cost", *extra]
-    return (j.groupBy("split", "decision_id", "action_index", "n", "pred_type")
-            .agg(*[F.first(c).alias(c) for c in carried]))
+    on, carried = ["decision_id", "action_index", "held_out"], ["cost", *extra]
+    low = F.pmod("n", F.lit(_PACKED))
+    bit = 2 * low + F.when(F.col("pred_type") == "train_as_test", 1).otherwise(0)
+    # The shuffle comes first: lines of different runs meet only there, so adding them up before it would save nothing.
+    packed = (preds.where(split_of(F.col("pred_type")).isNotNull())
+              .select("decision_id", "action_index", (F.col("pred_type") == "test").alias("held_out"), (F.col("n") - low).alias("base"),
+                      F.call_function("shiftleft", F.lit(1), bit).alias("runs"))
+              .repartition(*on).groupBy(*on, "base").agg(F.bit_or("runs").alias("runs")))
+    log = (logged.where(F.col("split").isin("train", "test")).withColumn("held_out", F.col("split") == "test")
+           .groupBy(*on).agg(*[F.first(c).alias(c) for c in carried]))
+    bits = F.filter(F.array(*[F.lit(i) for i in range(2 * _PACKED)]), lambda i: F.call_function("getbit", F.col("runs"), i) == 1)
+    found = packed.join(log, on).select("*", F.explode(bits).alias("bit"))
+    pred_type = F.when(F.col("held_out"), "test").when(F.col("bit") % 2 == 1, "train_as_test").otherwise("train")
+    return found.select(F.when(F.col("held_out"), "test").otherwise("train").alias("split"), "decision_id", "action_index",
+                        (F.col("base") + F.floor(F.col("bit") / 2)).cast("int").alias("n"), pred_type.alias("pred_type"), *carried)
 
 
 def ips_weight(matched: DataFrame, k: int = 3, prob: str | None = None) -> DataFrame:

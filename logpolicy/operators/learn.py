@@ -153,9 +153,9 @@ def score_table_policy(decisions: DataFrame, policy: DataFrame, limits: tuple[in
                        spec: LogSpec = DEFAULT_SPEC, keep: tuple[str, ...] = (), within: float = 0.0) -> DataFrame:
     """Cheapest action position per limit and decision under a frozen table policy, with the columns to ``keep``."""
     rows = per_limit(decisions, limits, ["decision_id", *keep])
-    j = key_join(rows, score_vectors(policy, spec), [])
-    none = F.array(*[F.lit(None).cast("double") for _ in spec.actions])
-    return j.select("n", "decision_id", *keep, pick_cheapest(F.coalesce(F.col("scores"), none), within).cast("int").alias("action_index"))
+    picks = score_vectors(policy, spec).select("n", *KEY, pick_cheapest(F.col("scores"), within).cast("int").alias("pick"))
+    # Without a score for its key, all actions of a decision tie.
+    return key_join(rows, picks, []).select("n", "decision_id", *keep, F.coalesce("pick", F.lit(0)).alias("action_index"))
 
 
 def id_blocks(df: DataFrame, blocks: int, id_col: str = "decision_id", partitions: int | None = None) -> DataFrame:
@@ -202,10 +202,9 @@ def progressive_table_predictions(clean: DataFrame, blocks: int = 10, limits: tu
     sums = [f"{x}{i}" for i in range(spec.k) for x in "CT"]
     cum = per_block.select("n", "block", *KEY, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in sums])
     scores = [F.when(F.col(f"C{i}") > 0, F.col(f"T{i}") / F.col(f"C{i}")).otherwise(F.lit(0.0)) for i in range(spec.k)]
-    cum = cum.select("n", "block", *KEY, F.array(*scores).alias("scores"))
+    cum = cum.select("n", "block", *KEY, pick_cheapest(F.array(*scores)).cast("int").alias("action_index"))
     j = key_join(rows.select("n", "decision_id", "block", *KEY), cum, ["block"])
-    return j.select("n", F.lit("train").alias("pred_type"), "decision_id", "block",
-                    pick_cheapest(F.col("scores")).cast("int").alias("action_index"))
+    return j.select("n", F.lit("train").alias("pred_type"), "decision_id", "block", "action_index")
 
 
 def candidate_costs(clean: DataFrame, stats: Column | None = None, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:

@@ -152,8 +152,9 @@ def progressive_table(spark: SparkSession, root: str) -> DataFrame:
 def sweep_table_policies(spark: SparkSession, root: str) -> DataFrame:
     """Fit, predict three sets and report fifteen runs of the table learner; mark the best limit."""
     out = job_dir(spark, "sweep_table_policies")
-    train = write_table(training_clean(spark, root), f"{out}/train_clean")
-    hold = write_table(holdout_clean(spark, root), f"{out}/holdout_clean")
+    columns = ["decision_id", "outcome", "action", *KEY, "logged_at"]
+    train = write_table(training_clean(spark, root).select(*columns), f"{out}/train_clean")
+    hold = write_table(holdout_clean(spark, root).select(*columns), f"{out}/holdout_clean")
     policy = write_table(table_policy(train), f"{out}/fitted")
     policy = load_table_policies(spark, save_table_policies(policy, f"{out}/policies"))
     preds = _score_sets(train, hold, policy).unionByName(

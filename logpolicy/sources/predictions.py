@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Run folders that a task writes to at the same time; with more runs it sorts its lines by run.
+_OPEN_RUNS = 64
+
+
 def write_prediction_lines(lines: DataFrame, root: str) -> None:
     """Write raw ``value`` lines of ``n, pred_type, value`` into run folders.
 
     Only the runs present in ``lines`` are replaced (dynamic partition overwrite).
-    The lines of a large run are split among tasks, each writing a file of its own.
+    Every task writes its own lines as they come, to a file for each run, so lines are neither shuffled nor sorted.
     """
-    (lines.select("n", "pred_type", "value").hint("rebalance", "n", "pred_type").write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("n", "pred_type").text(root))
+    conf, setting = lines.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, max(int(before), _OPEN_RUNS))
+    try:
+        (lines.select("n", "pred_type", "value").write
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("n", "pred_type").text(root))
+    finally:
+        conf.set(setting, before)
 
 
 def write_predictions(preds: DataFrame, root: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logpolicy.functions.numbers import utc_date
 from logpolicy.operators import learn as learn_operators
+from logpolicy.operators.evaluate import match_predictions
 from logpolicy.operators.examples import log_to_adf
 from logpolicy.operators.prepare import clean_log, latest_by_key
 from logpolicy.plans import learn
@@ -56,3 +57,25 @@ def test_large_key_tables_are_joined_in_shares(spark, monkeypatch):
     monkeypatch.setattr(learn_operators, "BROADCAST_ROWS", 0)
     for job in ("dr_costs_by_limit", "progressive_table"):
         assert_same(getattr(learn, job)(spark, root), duck(root, getattr(learn, f"{job.upper()}_SQL")))
+
+
+def test_each_task_writes_its_own_prediction_lines(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    lines = spark.range(0, 12, 1, 3).select(F.explode(F.array(F.lit(1), F.lit(2))).alias("n"), F.lit("test").alias("pred_type"),
+                                            F.concat(F.lit("0 "), F.col("id").cast("string")).alias("value"))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_prediction_lines(lines, path)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert [len(list((tmp_path / "runs" / f"n={n}" / "pred_type=test").glob("*.txt"))) for n in (1, 2)] == [3, 3]
+    assert sorted((r.n, r.value) for r in read_predictions(spark, path).collect()) == sorted((n, f"0 {i}") for n in (1, 2) for i in range(12))
+
+
+def test_runs_are_packed_before_they_meet_the_log(spark, capsys):
+    logged = spark.createDataFrame([("train", 5, 0, 1), ("train", 5, 0, 1), ("test", 5, 1, -1)], "split string, decision_id long, action_index int, cost int")
+    runs = [(n, t, 5, a) for n in (-9, 0, 7, 8, 40) for t in ("train", "train_as_test", "test", "other") for a in (0, 0, 1)]
+    found = match_predictions(spark.createDataFrame(runs, "n int, pred_type string, decision_id long, action_index int"), logged)
+    assert sorted((r.n, r.pred_type, r.split, r.action_index, r.cost) for r in found.collect()) == sorted(
+        (n, t, "test" if t == "test" else "train", int(t == "test"), -1 if t == "test" else 1) for n in (-9, 0, 7, 8, 40) for t in ("train", "train_as_test", "test"))
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("pred_type" in line for line in shuffles)
