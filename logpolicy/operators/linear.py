@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from logpolicy.functions.tokens import categorical_name
 from logpolicy.operators.candidates import action_statistics, action_to_index, outcome_to_cost
 from logpolicy.operators.features import DEFAULT_BITS, DEFAULT_TERMS
-from logpolicy.operators.learn import pick_cheapest
 from logpolicy.sources.policy_store import policy_store
 from logpolicy.spec import DEFAULT_SPEC, LogSpec
 
@@ -212,16 +211,20 @@ class LinearPolicies:
         """
         spec = self.features.spec
         block = F.col("block") if progressive else F.lit(max((after for _, after in self.weights), default=0))
+        powers = _products(spec, DEGREE)
         base = decisions.select(F.col(spec.id_col).alias("decision_id"), *keep, block.alias("after"), *context_kind(spec),
-                                F.array(*_products(spec, DEGREE)).alias("powers"))
+                                *[p.alias(f"power{i}") for i, p in enumerate(powers)])
         kinds = decisions.select(*context_kind(spec)).distinct().collect()
         weights = {(limit, 0): {} for limit, _ in self.weights} | self.weights
         rows = [(limit, after, k.tokens, k.known, self._polynomials(found, k, limit)) for (limit, after), found in weights.items() for k in kinds]
         table = decisions.sparkSession.createDataFrame(rows, "n int, after int, tokens array<string>, known array<boolean>, factors array<array<double>>")
-        score = F.transform("factors", lambda f: F.aggregate(F.zip_with(f, "powers", lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b))
+        factors = [[F.get(F.get("factors", F.lit(a)), F.lit(i)).alias(f"factor{a}_{i}") for i in range(len(powers))] for a in range(spec.k)]
+        table = table.select("n", "after", "tokens", "known", *[f for row in factors for f in row])
+        # Sums of columns are compiled, unlike functions of arrays, and every decision is scored once for each limit.
+        scores = F.array(*[sum((F.col(f"factor{a}_{i}") * F.col(f"power{i}") for i in range(len(powers))), F.lit(0.0)) for a in range(spec.k)])
         # One row for each limit, block and kind of context, so the table is small whatever the log's size.
-        return (base.join(F.broadcast(table), ["after", "tokens", "known"])
-                .select("n", "decision_id", *keep, pick_cheapest(score).cast("int").alias("action_index")))
+        return (base.join(F.broadcast(table), ["after", "tokens", "known"]).select("n", "decision_id", *keep, scores.alias("scores"))
+                .select("n", "decision_id", *keep, (F.array_position("scores", F.array_min("scores")) - 1).cast("int").alias("action_index")))
 
 
 def fit_policies(sums: LogSums, limits: tuple[int, ...]) -> LinearPolicies:

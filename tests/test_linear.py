@@ -99,3 +99,9 @@ def test_every_block_after_the_first_beats_the_logging_policy(spark):
     rows = learn.progressive_linear_quality(spark, root).collect()
     assert sorted(r.block for r in rows) == list(range(10)) and sum(r.decisions for r in rows) == training_clean(spark, root).count()
     assert all(r.policy_cost < r.logging_cost and r.policy_cost <= bar[r.block] + 0.04 for r in rows if r.block)
+
+
+def test_decisions_are_scored_by_plain_sums(log, capsys):
+    fit_policies(log_sums(log), (1, 2)).predict(log).explain()
+    plan = capsys.readouterr().out
+    assert "array_min" in plan and "zip_with" not in plan
