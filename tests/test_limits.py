@@ -77,5 +77,5 @@ def test_runs_are_packed_before_they_meet_the_log(spark, capsys):
     assert sorted((r.n, r.pred_type, r.split, r.action_index, r.cost) for r in found.collect()) == sorted(
         (n, t, "test" if t == "test" else "train", int(t == "test"), -1 if t == "test" else 1) for n in (-9, 0, 7, 8, 40) for t in ("train", "train_as_test", "test"))
     found.explain()
-    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
-    assert shuffles and not any("pred_type" in line for line in shuffles)
+    steps = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line or "Aggregate(keys=" in line]
+    assert steps and not any("pred_type" in line for line in steps)
